@@ -8,15 +8,23 @@ back. They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.operators import catalog as C
 from marquee.operators import constraints as K
+from marquee.models import training as MT
 from marquee.operators import discovery as D
+from marquee.operators import features as FE
 from marquee.operators import merge as M
 from marquee.operators import normalize as N
+from marquee.plans import catalog_jobs as CJ
+from marquee.plans import exports as EX
+from marquee.plans import prediction as PR
+from marquee.session import new_run_dir, work_dir
 from marquee.sources import payloads as P
 from marquee.sources import snapshots as S
 from marquee.sources.landing import Landing
@@ -282,3 +290,201 @@ def new_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     return K.union_all([people.select(F.lit("person").alias("kind"), "id"),
                         companies.select(F.lit("company").alias("kind"), "id"),
                         keywords.select(F.lit("keyword").alias("kind"), "id")])
+
+
+# ------------------------------------------------------------ features
+
+def _revenue_profile(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    return FE.cohort_profile(_catalog(spark, folder), target)
+
+
+def top_k_vocabulary(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    return FE.top_k_vocabulary(_revenue_profile(spark, folder, target))
+
+
+def multi_hot(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    profile = _revenue_profile(spark, folder, target)
+    return FE.multi_hot(profile, FE.FeatureEstimator().fit(profile))
+
+
+def standardize(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    profile = _revenue_profile(spark, folder, target)
+    return FE.standardize(profile, FE.FeatureEstimator().fit(profile))
+
+
+def language_one_hot(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    profile = _revenue_profile(spark, folder, target)
+    return FE.language_one_hot(profile, FE.language_vocabulary(profile))
+
+
+def feature_matrix(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    profile = _revenue_profile(spark, folder, target)
+    return FE.FeatureEstimator().fit(profile).transform(profile).select("movie_id", "features", "target")
+
+
+def train_test_split(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    return FE.train_test_split(training_cohort(spark, folder, target))
+
+
+def target_summary(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    return FE.target_summary(training_cohort(spark, folder, target), target)
+
+
+def regression_metrics(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    return FE.regression_metrics(FE.baseline_predictions(training_cohort(spark, folder, target)))
+
+
+def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog movie laid out with the features fitted on the revenue cohort."""
+    catalog = _catalog(spark, folder)
+    fitted = FE.FeatureEstimator().fit(FE.cohort_profile(catalog, "revenue"))
+    return fitted.transform(C.movie_profile(catalog)).select("movie_id", "features")
+
+
+# ------------------------------------------------------------ models
+
+def model_store(spark: SparkSession, folder: str) -> MT.ModelStore:
+    """The store of models trained on the catalog of ``folder``, in the working folder."""
+    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return MT.ModelStore(spark, f"{work_dir(spark)}/models/{digest}")
+
+
+def ensure_models(spark: SparkSession, folder: str, kinds=MT.MODEL_KINDS) -> MT.ModelStore:
+    """Train and save the kinds that the store lacks for any target."""
+    store = model_store(spark, folder)
+    saved = store.saved_pairs()
+    missing = [k for k in kinds if any((k, t) not in saved for t in C.TARGETS)]
+    if missing:
+        catalog = _catalog(spark, folder)
+        for kind in missing:
+            MT.train_models(catalog, kind, store)
+    return store
+
+
+def _predictions(spark: SparkSession, folder: str, kind: str, target: str) -> DataFrame:
+    work_dir(spark)
+    return MT.fit(_catalog(spark, folder), kind, target).predictions
+
+
+def linear_regression(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    return _predictions(spark, folder, "lr", target)
+
+
+def random_forest(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    return _predictions(spark, folder, "rf", target)
+
+
+def boosted_trees(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
+    return _predictions(spark, folder, "xgb", target)
+
+
+def train_models(spark: SparkSession, folder: str, model: str = MT.DEFAULT_MODEL) -> DataFrame:
+    store = model_store(spark, folder)
+    return MT.train_models(_catalog(spark, folder), model, store)
+
+
+def model_save(spark: SparkSession, folder: str) -> DataFrame:
+    return ensure_models(spark, folder).metadata()
+
+
+def model_load(spark: SparkSession, folder: str) -> DataFrame:
+    store = ensure_models(spark, folder)
+    return MT.model_lookup(_landing(spark, folder).predict_requests, store)
+
+
+def list_models(spark: SparkSession, folder: str) -> DataFrame:
+    return MT.list_models(ensure_models(spark, folder))
+
+
+def model_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return MT.model_performance(ensure_models(spark, folder))
+
+
+def batch_predict(spark: SparkSession, folder: str, model: str = MT.DEFAULT_MODEL,
+                  target: str = "revenue") -> DataFrame:
+    store = ensure_models(spark, folder, kinds=[model])
+    return MT.batch_predict(_catalog(spark, folder), store, model, target)
+
+
+def predict_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    store = ensure_models(spark, folder)
+    return PR.predict_by_title(_landing(spark, folder).predict_requests, _catalog(spark, folder), store)
+
+
+# ------------------------------------------------------------ jobs
+
+def bootstrap_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exports into a new stored catalog; returns its movies."""
+    root = new_run_dir(spark, "bootstrap")
+    return CJ.bootstrap_load(_landing(spark, folder), f"{root}/catalog").movies
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bootstrap, then ingest newly discovered movies; returns the admitted movies."""
+    landing = _landing(spark, folder)
+    root = new_run_dir(spark, "ingest")
+    CJ.bootstrap_load(landing, f"{root}/catalog")
+    staged = CJ.incremental_ingest(landing, f"{root}/catalog", f"{root}/staging")
+    return staged["movies"].select(*schemas.MOVIE_COLUMNS)
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    landing = _landing(spark, folder)
+    root = new_run_dir(spark, "ingest")
+    CJ.bootstrap_load(landing, f"{root}/catalog")
+    staged = CJ.incremental_ingest(landing, f"{root}/catalog", f"{root}/staging")
+    return CJ.load_audit(staged, spark)
+
+
+def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bootstrap, then refresh with every switch on; returns the refreshed movies."""
+    landing = _landing(spark, folder)
+    root = new_run_dir(spark, "refresh")
+    CJ.bootstrap_load(landing, f"{root}/stored")
+    return CJ.catalog_refresh(landing, f"{root}/stored", f"{root}/current").movies
+
+
+def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return CJ.build_catalog(_landing(spark, folder), new_run_dir(spark, "build")).movies
+
+
+def backfill_revenue_status(spark: SparkSession, folder: str) -> DataFrame:
+    landing = _landing(spark, folder)
+    root = new_run_dir(spark, "backfill")
+    stored = CJ.bootstrap_load(landing, f"{root}/catalog").movies
+    updated = CJ.backfill_revenue_status(landing, stored)
+    updated.write.mode("overwrite").parquet(f"{root}/movies_backfilled")
+    return spark.read.parquet(f"{root}/movies_backfilled").select("movie_id", "revenue", "status")
+
+
+def backfill_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    landing = _landing(spark, folder)
+    stored = S.stored_ids(landing.movie_snapshot, "movie_id")
+    return EX.backfill_keywords(landing, stored, new_run_dir(spark, "backfill-keywords"))
+
+
+def backfill_people(spark: SparkSession, folder: str) -> DataFrame:
+    landing = _landing(spark, folder)
+    stored = S.stored_ids(landing.movie_snapshot, "movie_id")
+    return EX.backfill_people(landing, stored, new_run_dir(spark, "backfill-people"))
+
+
+def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
+    return EX.snapshot_export(_landing(spark, folder), new_run_dir(spark, "export"))["movies"]
+
+
+def csv_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie rows of responses fetched before and after 2026-01-01, appended as two batches."""
+    responses = _landing(spark, folder).movie_responses
+    batches = [EX.movie_details_fetched(responses, before=LINK_INSERT_CUTOFF),
+               EX.movie_details_fetched(responses, since=LINK_INSERT_CUTOFF)]
+    return EX.csv_append(batches, f"{new_run_dir(spark, 'csv-append')}/movies")
+
+
+def refresh_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the catalog, then train lr, rf and xgb for the three targets on it."""
+    root = new_run_dir(spark, "retrain")
+    catalog = CJ.build_catalog(_landing(spark, folder), f"{root}/catalog")
+    store = MT.ModelStore(spark, f"{root}/models")
+    frames = [MT.train_models(catalog, kind, store) for kind in MT.MODEL_KINDS]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
