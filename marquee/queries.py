@@ -25,6 +25,7 @@ from marquee.plans import catalog_jobs as CJ
 from marquee.plans import exports as EX
 from marquee.plans import prediction as PR
 from marquee.session import new_run_dir, work_dir
+from marquee.streaming import jobs as SJ
 from marquee.sources import payloads as P
 from marquee.sources import snapshots as S
 from marquee.sources.landing import Landing
@@ -488,3 +489,27 @@ def refresh_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
     store = MT.ModelStore(spark, f"{root}/models")
     frames = [MT.train_models(catalog, kind, store) for kind in MT.MODEL_KINDS]
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+# ------------------------------------------------------------ streaming
+
+def stream_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the movie response stream of ``folder`` into the current movie table."""
+    root = new_run_dir(spark, "stream-upsert")
+    return SJ.upsert_current_movies(spark, folder, f"{root}/movies", f"{root}/checkpoint", f"{root}/quarantine")
+
+
+def stream_discovered_ids(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_run_dir(spark, "stream-discovered")
+    return SJ.accumulate_discovered(spark, folder, f"{root}/discovered", f"{root}/checkpoint")
+
+
+def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bootstrap, then ingest from the landing streams; returns the movies the ingest added."""
+    landing = _landing(spark, folder)
+    root = new_run_dir(spark, "stream-ingest")
+    stored = CJ.bootstrap_load(landing, f"{root}/catalog").movies.select("movie_id")
+    stored.write.parquet(f"{root}/bootstrap_ids")
+    SJ.resumable_ingest(spark, folder, folder, f"{root}/catalog", f"{root}/work")
+    before = spark.read.parquet(f"{root}/bootstrap_ids")
+    return C.Catalog.read(spark, f"{root}/catalog").movies.join(before, "movie_id", "left_anti")
