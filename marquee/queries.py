@@ -26,6 +26,7 @@ from marquee.plans import exports as EX
 from marquee.plans import prediction as PR
 from marquee.session import new_run_dir, work_dir
 from marquee.streaming import jobs as SJ
+from marquee.sources import jdbc as JD
 from marquee.sources import payloads as P
 from marquee.sources import snapshots as S
 from marquee.sources.landing import Landing
@@ -513,3 +514,8 @@ def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
     SJ.resumable_ingest(spark, folder, folder, f"{root}/catalog", f"{root}/work")
     before = spark.read.parquet(f"{root}/bootstrap_ids")
     return C.Catalog.read(spark, f"{root}/catalog").movies.join(before, "movie_id", "left_anti")
+
+
+def sql_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog's training query as SQL over the catalog views, partitioned on movie_id."""
+    return JD.catalog_sql_scan(spark, _catalog(spark, folder), JD.TRAINING_MOVIES_SQL, "movie_id")

@@ -336,3 +336,5 @@ SELECT s.movie_id,
        CASE WHEN s.budget > 50000 AND u.movie_id IS NOT NULL THEN u.revenue ELSE s.revenue END AS revenue,
        CASE WHEN s.budget > 50000 AND u.movie_id IS NOT NULL THEN u.status ELSE s.status END AS status
 FROM sm s LEFT JOIN md u ON u.movie_id = s.movie_id"""
+
+STORED_PEOPLE_SQL = _with(**_STORED_CTES) + "SELECT * FROM sp"

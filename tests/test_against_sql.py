@@ -45,6 +45,9 @@ PAIRS = [
     ("update_movies", R.UPDATE_MOVIES_SQL),
     ("update_people", R.UPDATE_PEOPLE_SQL),
     ("insert_entities", R.INSERT_ENTITIES_SQL),
+    ("stored_people", R.STORED_PEOPLE_SQL),
+    ("bootstrap_load", R.BOOTSTRAP_LOAD_SQL),
+    ("backfill_revenue_status", R.BACKFILL_REVENUE_STATUS_SQL),
 ]
 
 
