@@ -101,13 +101,14 @@ def staged_rows(landing: Landing, stored: C.Catalog, first_year: int = DEFAULT_F
     admitted = (details.where(F.coalesce("budget", F.lit(0.0)) > C.MIN_BUDGET)
                 .join(found, "movie_id"))
     ids = admitted.select("movie_id", "year")
-    links = {
+    derived = {
         "movie_genres": N.genres_from_current(cur).join(ids, "movie_id"),
         "movie_productions": N.productions_from_current(cur).join(ids, "movie_id"),
         "movie_keywords": N.movie_keywords(landing.keyword_responses).join(ids, "movie_id"),
         "movie_people": N.movie_people(landing.credit_responses).join(ids, "movie_id"),
     }
-    for name, df in links.items():
+    links = {}
+    for name, df in derived.items():
         keys = schemas.CATALOG_TABLES[name][1]
         links[name] = df.join(getattr(stored, name).select(*keys), keys, "left_anti")
 
@@ -124,8 +125,19 @@ def staged_rows(landing: Landing, stored: C.Catalog, first_year: int = DEFAULT_F
                 .join(referenced("movie_keywords", "keyword_id"), "keyword_id")
                 .join(stored.keywords.select("keyword_id"), "keyword_id", "left_anti"))
     genres = N.genre_list(landing.genre_responses).join(stored.genres.select("genre_id"), "genre_id", "left_anti")
-    return {"genres": genres, "people": people, "productions": productions, "keywords": keywords,
-            **links, "movies": admitted}
+    dims = {"genres": genres, "people": people, "productions": productions, "keywords": keywords}
+    # Links are kept only when their dimension row exists after this load, as the
+    # catalog's foreign keys require; the others are reported, not appended.
+    parents = {"movie_genres": ("genres", "genre_id"), "movie_people": ("people", "person_id"),
+               "movie_productions": ("productions", "production_id"), "movie_keywords": ("keywords", "keyword_id")}
+    kept, held = {}, {}
+    for name, (dim, key) in parents.items():
+        known = getattr(stored, dim).select(key).unionByName(dims[dim].select(key))
+        kept[name] = links[name].join(known, key, "left_semi")
+        held[name] = links[name].join(known, key, "left_anti")
+    return {**dims, **kept, "movies": admitted,
+            **{f"held_{name}": df for name, df in held.items()},
+            **{f"derived_{name}": df for name, df in derived.items()}}
 
 
 def incremental_ingest(landing: Landing, catalog_path: str, staging_path: str,
@@ -134,9 +146,9 @@ def incremental_ingest(landing: Landing, catalog_path: str, staging_path: str,
     spark = landing.spark
     stored = C.Catalog.read(spark, catalog_path)
     new = staged_rows(landing, stored, first_year, last_year)
-    for name in INGEST_ORDER:
-        new[name].write.mode("overwrite").parquet(f"{staging_path}/{name}")
-    staged = {name: spark.read.parquet(f"{staging_path}/{name}") for name in INGEST_ORDER}
+    for name, df in new.items():
+        df.write.mode("overwrite").parquet(f"{staging_path}/{name}")
+    staged = {name: spark.read.parquet(f"{staging_path}/{name}") for name in new}
     for name in INGEST_ORDER:
         _typed(staged[name], name).write.mode("append").parquet(f"{catalog_path}/{name}")
     return staged
@@ -146,18 +158,24 @@ def load_audit(staged: dict[str, DataFrame], spark: SparkSession, first_year: in
                last_year: int = DEFAULT_LAST_YEAR) -> DataFrame:
     """(year, table_name, staged, inserted) for every year and audited table, zeros included.
 
-    Staged rows carry the year a year-by-year run would derive them in. Keys
-    already stored, or inserted in an earlier year, were removed while
-    staging, so what is staged for a year is also what that year inserts.
+    Rows carry the year a year-by-year run would derive them in. ``staged``
+    counts the link rows of the year's admitted movies as derived, before
+    comparing with stored links and before links lacking a dimension row are
+    held back; ``inserted`` counts what was appended. Dimension keys already
+    stored, or inserted in an earlier year, were removed while staging.
     """
-    counts = reduce(DataFrame.unionByName, [
-        staged[name].groupBy("year").agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name))
-        for name in AUDITED])
+    def per_year(df: DataFrame, name: str, column: str) -> DataFrame:
+        return df.groupBy("year").agg(F.count(F.lit(1)).alias(column)).withColumn("table_name", F.lit(name))
+
+    staged_counts = reduce(DataFrame.unionByName, [
+        per_year(staged.get(f"derived_{name}", staged[name]), name, "staged") for name in AUDITED])
+    inserted_counts = reduce(DataFrame.unionByName, [per_year(staged[name], name, "inserted") for name in AUDITED])
     grid = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year")).select(
         "year", F.explode(F.array(*[F.lit(t) for t in AUDITED])).alias("table_name"))
-    joined = grid.join(counts, ["year", "table_name"], "left")
-    n = F.coalesce("n", F.lit(0)).cast("long")
-    return joined.select("year", "table_name", n.alias("staged"), n.alias("inserted"))
+    joined = (grid.join(staged_counts, ["year", "table_name"], "left")
+              .join(inserted_counts, ["year", "table_name"], "left"))
+    return joined.select("year", "table_name", F.coalesce("staged", F.lit(0)).cast("long").alias("staged"),
+                         F.coalesce("inserted", F.lit(0)).cast("long").alias("inserted"))
 
 
 # ---------------------------------------------------------------- refresh
