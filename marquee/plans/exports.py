@@ -21,11 +21,10 @@ from marquee.operators import discovery as D
 from marquee.operators import normalize as N
 from marquee.sources import csv as CSV
 from marquee.sources.landing import Landing
-from marquee.sources.payloads import valid_responses
 
-ACTORS = schemas._struct(("actor_id", schemas.L), ("gender", schemas.I), ("name", schemas.S),
+ACTORS = schemas.struct_of(("actor_id", schemas.L), ("gender", schemas.I), ("name", schemas.S),
                          ("popularity", schemas.D))
-MOVIE_ACTORS = schemas._struct(("movie_id", schemas.L), ("actor_id", schemas.L))
+MOVIE_ACTORS = schemas.struct_of(("movie_id", schemas.L), ("actor_id", schemas.L))
 
 
 def snapshot_export(landing: Landing, out: str, first_day: dt.date = dt.date(2025, 10, 1),
@@ -95,5 +94,3 @@ def backfill_people(landing: Landing, stored_ids: DataFrame, out: str) -> DataFr
     CSV.append_csv(people, f"{out}/people")
     return links
 
-
-__all__ = ["snapshot_export", "csv_append", "backfill_keywords", "backfill_people", "valid_responses"]

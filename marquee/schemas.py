@@ -12,16 +12,16 @@ from pyspark.sql import types as T
 L, D, S, I = T.LongType(), T.DoubleType(), T.StringType(), T.IntegerType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype) for name, dtype in fields])
 
 
-ID_ONLY = _struct(("id", L))
+ID_ONLY = struct_of(("id", L))
 
-ID_ENTRY = _struct(("id", L))
-GENRE_ENTRY = _struct(("id", L), ("name", S))
+ID_ENTRY = struct_of(("id", L))
+GENRE_ENTRY = struct_of(("id", L), ("name", S))
 
-MOVIE_BODY = _struct(
+MOVIE_BODY = struct_of(
     ("id", L), ("title", S), ("overview", S), ("original_language", S),
     ("popularity", D), ("budget", D), ("imdb_id", S), ("revenue", D),
     ("runtime", D), ("status", S), ("vote_average", D), ("vote_count", I),
@@ -30,29 +30,29 @@ MOVIE_BODY = _struct(
     ("production_companies", T.ArrayType(ID_ENTRY)),
 )
 
-CREDIT_BODY = _struct(
+CREDIT_BODY = struct_of(
     ("id", L),
-    ("cast", T.ArrayType(_struct(("id", L), ("order", D)))),
-    ("crew", T.ArrayType(_struct(("id", L), ("job", S)))),
+    ("cast", T.ArrayType(struct_of(("id", L), ("order", D)))),
+    ("crew", T.ArrayType(struct_of(("id", L), ("job", S)))),
 )
 
-KEYWORDS_BODY = _struct(("id", L), ("keywords", T.ArrayType(ID_ENTRY)))
+KEYWORDS_BODY = struct_of(("id", L), ("keywords", T.ArrayType(ID_ENTRY)))
 
-PERSON_BODY = _struct(
+PERSON_BODY = struct_of(
     ("id", L), ("name", S), ("gender", I), ("popularity", D),
     ("birthday", S), ("deathday", S), ("place_of_birth", S),
 )
 
-COMPANY_BODY = _struct(("id", L), ("name", S), ("origin_country", S))
+COMPANY_BODY = struct_of(("id", L), ("name", S), ("origin_country", S))
 
-KEYWORD_BODY = _struct(("id", L), ("name", S))
+KEYWORD_BODY = struct_of(("id", L), ("name", S))
 
-GENRE_LIST_BODY = _struct(("genres", T.ArrayType(GENRE_ENTRY)))
+GENRE_LIST_BODY = struct_of(("genres", T.ArrayType(GENRE_ENTRY)))
 
-DISCOVER_BODY = _struct(("page", I), ("total_pages", I), ("results", T.ArrayType(ID_ENTRY)))
+DISCOVER_BODY = struct_of(("page", I), ("total_pages", I), ("results", T.ArrayType(ID_ENTRY)))
 
 # Catalog tables.
-MOVIES = _struct(
+MOVIES = struct_of(
     ("movie_id", L), ("title", S), ("overview", S), ("original_language", S),
     ("popularity", D), ("budget", D), ("imdb_id", S), ("revenue", D),
     ("runtime", D), ("status", S), ("vote_average", D), ("vote_count", I),
@@ -63,20 +63,20 @@ MOVIE_COLUMNS = [f.name for f in MOVIES.fields]
 # The six movie columns that change over time and get refreshed.
 CHANGING_MOVIE_COLUMNS = ["release_date", "vote_average", "vote_count", "popularity", "revenue", "status"]
 
-PEOPLE = _struct(
+PEOPLE = struct_of(
     ("person_id", L), ("gender", I), ("person_name", S), ("popularity", D),
     ("birthday", T.DateType()), ("deathday", T.DateType()), ("place_of_birth", S),
 )
 PEOPLE_COLUMNS = [f.name for f in PEOPLE.fields]
 
-GENRES = _struct(("genre_id", L), ("genre_name", S))
-PRODUCTIONS = _struct(("production_id", L), ("production_name", S), ("origin_country", S))
-KEYWORDS = _struct(("keyword_id", L), ("keyword_name", S))
-ROLES = _struct(("role_id", I), ("role_name", S))
-MOVIE_GENRES = _struct(("movie_id", L), ("genre_id", L))
-MOVIE_PRODUCTIONS = _struct(("movie_id", L), ("production_id", L))
-MOVIE_KEYWORDS = _struct(("movie_id", L), ("keyword_id", L))
-MOVIE_PEOPLE = _struct(("movie_id", L), ("person_id", L), ("role_id", I))
+GENRES = struct_of(("genre_id", L), ("genre_name", S))
+PRODUCTIONS = struct_of(("production_id", L), ("production_name", S), ("origin_country", S))
+KEYWORDS = struct_of(("keyword_id", L), ("keyword_name", S))
+ROLES = struct_of(("role_id", I), ("role_name", S))
+MOVIE_GENRES = struct_of(("movie_id", L), ("genre_id", L))
+MOVIE_PRODUCTIONS = struct_of(("movie_id", L), ("production_id", L))
+MOVIE_KEYWORDS = struct_of(("movie_id", L), ("keyword_id", L))
+MOVIE_PEOPLE = struct_of(("movie_id", L), ("person_id", L), ("role_id", I))
 
 # Name -> (schema, key columns) of the ten catalog tables.
 CATALOG_TABLES: dict[str, tuple[T.StructType, list[str]]] = {
