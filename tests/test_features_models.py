@@ -98,3 +98,22 @@ def test_split_is_stable_and_about_a_fifth(spark, sf001):
     assert 0.1 < share < 0.3
     again = Q.train_test_split(spark, sf001).toPandas()
     assert split.sort_values("movie_id").split.tolist() == again.sort_values("movie_id").split.tolist()
+
+
+def test_predict_by_title_statuses(spark, cat, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "store"))
+    store.save(fit(cat, "lr", "revenue"))
+    movie = cat.movies.where(F.col("title").isNotNull()).orderBy("movie_id").first()
+    # Made-up requests: one known title in odd case, bad target, bad model, no match.
+    requests = spark.createDataFrame(
+        [(1, movie.title.upper(), "revenue", "lr"), (2, movie.title, "Revenue", "lr"),
+         (3, movie.title, "revenue", "XGB"), (4, "zz no such title zz", "revenue", "lr")],
+        "request_id long, movie_title string, target string, model string")
+    from marquee.plans.prediction import predict_by_title
+    got = {r.request_id: r for r in predict_by_title(requests, cat, store).collect()}
+    assert [got[i].status for i in (1, 2, 3, 4)] == ["ok", "bad_target", "bad_model", "not_found"]
+    first = C.first_title_match(requests.where("request_id = 1"), cat.movies).first()
+    assert got[1].movie_id == first.movie_id and got[1].prediction is not None
+    scored = {r.movie_id: r.prediction for r in store.load("lr", "revenue").transform(C.movie_profile(cat)).collect()}
+    assert abs(got[1].prediction - scored[first.movie_id]) < 1e-6
+    assert got[4].movie_id is None and got[4].prediction is None
