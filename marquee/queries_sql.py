@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries of
+"""DuckDB SQL stating what the queries of
 :mod:`marquee.queries` return, over the landed tables registered as views
 under their own names.
 

@@ -1,4 +1,4 @@
-"""Each query equals its reference SQL at sf0.01 and on the odd tables."""
+"""Each query equals its DuckDB statement at sf0.01 and on the odd tables."""
 
 import pytest
 
