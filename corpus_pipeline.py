@@ -32,7 +32,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 percent of its five-word shingles."""
+    """Keep the document with the smallest id of each group that shares 85 percent of its five-word shingles."""
     others = joinable(stored(similar_components(docs).select("doc_id")))
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 

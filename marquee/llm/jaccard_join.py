@@ -27,7 +27,7 @@ from marquee.llm.storage import joinable, stored
 from marquee.llm.text import mix, rolling_sums, span_hashes, text_runs, word_spans
 
 WORDS = 5
-PERCENT = 80
+PERCENT = 85
 TASK_BYTES = 4 << 20
 BLOCK_TOKENS = 500_000
 BATCH_KEYS = 2_000_000

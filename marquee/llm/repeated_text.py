@@ -23,7 +23,7 @@ from marquee.llm.text import mix, rolling_sums, span_hashes, text_runs
 
 LENGTH = 50
 TRIGGER = 12
-RUN_BYTES = 1 << 22
+RUN_BYTES = 3 << 20
 TASK_BYTES = 1 << 20
 BROADCAST_BYTES = 64 << 20
 _LAST_ID = np.iinfo(np.int64).max
