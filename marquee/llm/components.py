@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node hangs on it directly. Rounds are written to the shared folder, so that plans stay short
     and lost executors cost one step. Minima are taken before the shuffle, so a node with very many links is no burden.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     state = None
     while True:
         links = stored(_lowest_neighbour(_lowest_neighbour(links, True), False))

@@ -145,13 +145,22 @@ def _pack_keys(batches, parts: int, words: int, percent: int):
             yield flush(keys, docs)
 
 
-def _match_keys(group: pd.DataFrame) -> pd.DataFrame:
+def _match_keys(group: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """Links of documents that share a key in this part, packed by the part that collects the document's links."""
     if group["part"].iloc[0] < 0:
         links = np.stack([np.frombuffer(b"".join(group[c]), np.int64) for c in ("keys", "docs")], 1)
     else:
         keys = [np.frombuffer(k, np.uint64) for k in group["keys"]]
         docs = [np.cumsum(np.frombuffer(pa.decompress(d, len(k) * 8, "zstd"), np.int64)) for d, k in zip(group["docs"], keys)]
         _, _, links = _first_of_key(np.concatenate(keys), np.concatenate(docs))
+    part = (mix(links[:, 0].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    numbers, cuts = np.unique(part[order], return_index=True)
+    return pd.DataFrame({"part": numbers, "links": [x.tobytes() for x in np.split(links[order], cuts[1:])][:len(numbers)]})
+
+
+def _distinct_links(group: pd.DataFrame) -> pd.DataFrame:
+    links = np.unique(np.frombuffer(b"".join(group["links"]), np.int64).reshape(-1, 2), axis=0)
     return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
 
 
@@ -161,7 +170,9 @@ def candidate_groups(documents: DataFrame, words: int = WORDS, percent: int = PE
     parts = max(1, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES)
     packed = texts.mapInArrow(lambda batches: _pack_keys(batches, parts, words, percent), "part int, keys binary, docs binary")
     task = F.when(F.col("part") < 0, -1 - F.pmod(F.xxhash64("keys"), F.lit(parts))).otherwise(F.col("part").cast("long"))
-    links = packed.withColumn("task", task).groupBy("task").applyInPandas(_match_keys, "a long, b long")
+    links = packed.withColumn("task", task).groupBy("task").applyInPandas(
+        lambda group: _match_keys(group, parts), "part long, links binary").groupBy("part").applyInPandas(
+        _distinct_links, "a long, b long")
     found = connected_components(links)
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).union(
         found.select("component", "component").distinct())
