@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MARK = "▁"  # how vocabularies write a space
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 21
+INDEX_CHARS = 1 << 19
 CACHED_WORDS = 400_000
 # Bytes that UTF-8 never uses: the end of a word, and what stands for a zero byte.
 _END, _ZERO = 0xFF, 0xFE
@@ -157,7 +158,8 @@ class Encoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         if new := list({w for words in split for w in words if w not in self.known}):
-            self.known.update(zip(new, self.vocabulary.encode_words(new)))
+            for group in _groups(new, INDEX_CHARS):
+                self.known.update(zip(group, self.vocabulary.encode_words(group)))
         known = self.known
         return [b"".join([known[w] for w in words]) for words in split]
 

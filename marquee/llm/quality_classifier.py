@@ -10,6 +10,7 @@ per bucket, so a fitted model is a fixed 1 MB table and scoring is one pass with
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ BITS = 18
 GRAM_SIZES = (3, 4, 5)
 # The bucket that every word equal to the word before it also falls into.
 REPEATED = 0
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -105,8 +106,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
             .mapInArrow(_sample_features, "buckets binary, counts binary, label int").collect())
-    examples = sorted((bytes(r.buckets), bytes(r.counts), r.label) for r in rows)
-    return train([(np.frombuffer(b, np.int32), np.frombuffer(c, np.float32), y) for b, c, y in examples])
+    rows.sort(key=lambda r: (crc32(r.buckets), crc32(r.counts), r.label))  # the same order in every run
+    return train([(np.frombuffer(r.buckets, np.int32), np.frombuffer(r.counts, np.float32), r.label) for r in rows])
 
 
 def score_quality(documents: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
