@@ -141,9 +141,9 @@ def title_search(searches: DataFrame, movies: DataFrame, key: str = "search_id",
 
 
 def invalid_searches(searches: DataFrame, key: str = "search_id", query: str = "query") -> DataFrame:
-    """Searches with no words (blank or white space only), reported as invalid."""
+    """Searches with no words (blank or white space only), as given, with the reason."""
     return (searches.where(F.size(search_words(F.col(query))) == 0)
-            .select(key, F.lit("blank query").alias("error")))
+            .select(key, "requested_at", query, F.lit("no_words").alias("reason")))
 
 
 # ---------------------------------------------------------------- ranking

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def _rows(df: DataFrame, table: str, rule: str, key_value) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     key_value.cast("string").alias("key_value"))
+                     key_value.cast("string").alias("key_value")).distinct()
 
 
 def bad_keys(rejected: DataFrame, table: str) -> DataFrame:

@@ -202,7 +202,9 @@ class FeatureEstimator(Estimator, _FeatureParams, DefaultParamsReadable, Default
         self._set(**self._input_kwargs)
 
     def _fit(self, profile: DataFrame) -> FeatureModel:
-        profile = profile.cache()
+        cached_here = not profile.is_cached
+        if cached_here:
+            profile.cache()
         stats = scaling_statistics(profile).first()
         means = [float(stats[f"{c}_mean"]) if stats[f"{c}_mean"] is not None else 0.0 for c in NUMERIC]
         scales = [float(stats[f"{c}_sd"]) if stats[f"{c}_sd"] else 1.0 for c in NUMERIC]
@@ -210,7 +212,10 @@ class FeatureEstimator(Estimator, _FeatureParams, DefaultParamsReadable, Default
         vocab = {family: [] for family, _, _, _ in FAMILIES}
         for row in top_k_vocabulary(profile, self.getOrDefault(self.topK)).orderBy("family", "rank").collect():
             vocab[row["family"]].append(int(row["id"]))
-        profile.unpersist()
+        for ids in vocab.values():
+            ids.sort()  # the chosen ids stand in ascending order in the vector
+        if cached_here:
+            profile.unpersist()
         return FeatureModel(means=means, scales=scales, languages=languages,
                             genreVocab=vocab["genre"], keywordVocab=vocab["keyword"],
                             personVocab=vocab["person"], productionVocab=vocab["production"],

@@ -6,7 +6,7 @@ The stored catalog is a folder with one Parquet table per catalog table.
   the four roles and writes all ten tables (empty ones with their schema).
 * :func:`incremental_ingest` adds newly discovered movies that pass the
   budget gate, with their links and unseen people, companies, keywords and
-  genres. All new rows are staged (materialised) before the first append,
+  genres. All new rows are staged (written) before the first append,
   so no anti-join sees its own output, and ``movies`` is appended last: a
   rerun after a crash re-derives the missing links of movies that are not
   stored yet, and a complete rerun adds nothing.
@@ -29,6 +29,7 @@ from marquee.operators import merge as M
 from marquee.operators import normalize as N
 from marquee.sources import snapshots as S
 from marquee.sources.landing import Landing
+from marquee.sources.tables import read_if_stored
 
 # Tables written by the ingest, in append order: dimensions, links, movies last.
 INGEST_ORDER = ["genres", "people", "productions", "keywords",
@@ -59,12 +60,18 @@ def bootstrap_tables(landing: Landing) -> dict[str, DataFrame]:
 
 
 def bootstrap_load(landing: Landing, catalog_path: str) -> C.Catalog:
-    """Write the typed catalog of the CSV exports; loading twice equals loading once.
+    """Write the typed catalog of the CSV exports, or add what a stored one lacks.
 
-    Rejected lines and repeated keys are written to ``_report`` beside the tables.
+    Stored rows stay as they are, so loading twice equals loading once and a live
+    catalog keeps what was ingested since. Rejected lines and repeated keys are written
+    to ``_report`` beside the tables.
     """
     for name, df in bootstrap_tables(landing).items():
-        _typed(df, name).write.mode("overwrite").parquet(f"{catalog_path}/{name}")
+        stored = read_if_stored(landing.spark, f"{catalog_path}/{name}")
+        if stored is not None:
+            keys = schemas.CATALOG_TABLES[name][1]
+            df = df.join(stored.select(*keys), keys, "left_anti")
+        _typed(df, name).write.mode("append").parquet(f"{catalog_path}/{name}")
     rejected = reduce(DataFrame.unionByName, [
         S.rejected_lines(landing.movie_snapshot, "movie_id").withColumn("table_name", F.lit("movies")),
         S.rejected_lines(landing.people_snapshot, "person_id").withColumn("table_name", F.lit("people"))])
@@ -86,70 +93,68 @@ def discovered_years(landing: Landing, first_year: int, last_year: int) -> DataF
     return listed.groupBy("movie_id").agg(F.min(F.year("start_date")).alias("year"))
 
 
-def staged_rows(landing: Landing, stored: C.Catalog, first_year: int = DEFAULT_FIRST_YEAR,
-                last_year: int = DEFAULT_LAST_YEAR) -> dict[str, DataFrame]:
-    """New rows per table, derived against the stored catalog (lazy).
+def _pending_path(catalog_path: str, name: str) -> str:
+    return f"{catalog_path}/_pending/{name}"
 
-    Besides the catalog columns, movies and links carry ``year``: the first
-    year whose discovery windows listed the movie, which is the year a
-    year-by-year run would insert it in.
+
+def incremental_ingest(landing: Landing, catalog_path: str, staging_path: str,
+                       first_year: int = DEFAULT_FIRST_YEAR, last_year: int = DEFAULT_LAST_YEAR) -> dict[str, DataFrame]:
+    """Append new rows to the stored catalog; returns the staged rows read back.
+
+    Each stage is written before the next one reads it: admitted movies, their links, the
+    dimension rows these name, then the links that have both. A link whose person, company,
+    keyword or genre has no row yet waits in ``_pending`` beside the tables and is added by the
+    first run that finds the row. Besides the catalog columns, movies and links carry ``year``,
+    the first year whose discovery windows listed the movie: the year in which a
+    year-by-year run would insert it.
     """
+    spark = landing.spark
+    stored = C.Catalog.read(spark, catalog_path)
+    staged: dict[str, DataFrame] = {}
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{staging_path}/{name}")
+        staged[name] = spark.read.parquet(f"{staging_path}/{name}")
+        return staged[name]
+
     found = discovered_years(landing, first_year, last_year).join(
         stored.movies.select("movie_id"), "movie_id", "left_anti")
-    cur = N.current_movies(landing.movie_responses)
-    details = N.details_from_current(cur)
-    admitted = (details.where(F.coalesce("budget", F.lit(0.0)) > C.MIN_BUDGET)
-                .join(found, "movie_id"))
+    current = N.current_movies(landing.movie_responses.join(found.select("movie_id"), "movie_id", "left_semi"))
+    admitted = stage("admitted", current.where(F.coalesce("m.budget", F.lit(0.0)) > C.MIN_BUDGET).join(found, "movie_id"))
     ids = admitted.select("movie_id", "year")
+    stage("movies", N.details_from_current(admitted).join(ids, "movie_id"))
     derived = {
-        "movie_genres": N.genres_from_current(cur).join(ids, "movie_id"),
-        "movie_productions": N.productions_from_current(cur).join(ids, "movie_id"),
-        "movie_keywords": N.movie_keywords(landing.keyword_responses).join(ids, "movie_id"),
-        "movie_people": N.movie_people(landing.credit_responses).join(ids, "movie_id"),
+        "movie_genres": N.genres_from_current(admitted),
+        "movie_productions": N.productions_from_current(admitted),
+        "movie_keywords": N.movie_keywords(landing.keyword_responses.join(ids, "movie_id", "left_semi")),
+        "movie_people": N.movie_people(landing.credit_responses.join(ids, "movie_id", "left_semi")),
+    }
+    details = {
+        "genres": ("movie_genres", "genre_id", lambda: N.genre_list(landing.genre_responses)),
+        "people": ("movie_people", "person_id", lambda: N.person_details(landing.person_responses)),
+        "productions": ("movie_productions", "production_id", lambda: N.production_details(landing.company_responses)),
+        "keywords": ("movie_keywords", "keyword_id", lambda: N.keyword_details(landing.keyword_detail_responses)),
     }
-    links = {}
-    for name, df in derived.items():
+    for dimension, (name, key, current_rows) in details.items():
         keys = schemas.CATALOG_TABLES[name][1]
-        links[name] = df.join(getattr(stored, name).select(*keys), keys, "left_anti")
-
-    def referenced(table: str, column: str) -> DataFrame:
-        return links[table].groupBy(column).agg(F.min("year").alias("year"))
-
-    people = (N.person_details(landing.person_responses)
-              .join(referenced("movie_people", "person_id"), "person_id")
-              .join(stored.people.select("person_id"), "person_id", "left_anti"))
-    productions = (N.production_details(landing.company_responses)
-                   .join(referenced("movie_productions", "production_id"), "production_id")
-                   .join(stored.productions.select("production_id"), "production_id", "left_anti"))
-    keywords = (N.keyword_details(landing.keyword_detail_responses)
-                .join(referenced("movie_keywords", "keyword_id"), "keyword_id")
-                .join(stored.keywords.select("keyword_id"), "keyword_id", "left_anti"))
-    genres = N.genre_list(landing.genre_responses).join(stored.genres.select("genre_id"), "genre_id", "left_anti")
-    dims = {"genres": genres, "people": people, "productions": productions, "keywords": keywords}
-    # Links are kept only when their dimension row exists after this load, as the
-    # catalog's foreign keys require; the others are reported, not appended.
-    parents = {"movie_genres": ("genres", "genre_id"), "movie_people": ("people", "person_id"),
-               "movie_productions": ("productions", "production_id"), "movie_keywords": ("keywords", "keyword_id")}
-    kept, held = {}, {}
-    for name, (dim, key) in parents.items():
-        known = getattr(stored, dim).select(key).unionByName(dims[dim].select(key))
-        kept[name] = links[name].join(known, key, "left_semi")
-        held[name] = links[name].join(known, key, "left_anti")
-    return {**dims, **kept, "movies": admitted,
-            **{f"held_{name}": df for name, df in held.items()},
-            **{f"derived_{name}": df for name, df in derived.items()}}
-
-
-def incremental_ingest(landing: Landing, catalog_path: str, staging_path: str,
-                       first_year: int = DEFAULT_FIRST_YEAR, last_year: int = DEFAULT_LAST_YEAR) -> dict[str, DataFrame]:
-    """Append new rows to the stored catalog; returns the staged rows read back."""
-    spark = landing.spark
-    stored = C.Catalog.read(spark, catalog_path)
-    new = staged_rows(landing, stored, first_year, last_year)
-    for name, df in new.items():
-        df.write.mode("overwrite").parquet(f"{staging_path}/{name}")
-    staged = {name: spark.read.parquet(f"{staging_path}/{name}") for name in new}
+        links = stage(f"derived_{name}", derived[name].join(ids, "movie_id")).withColumn("waited", F.lit(False))
+        pending = read_if_stored(spark, _pending_path(catalog_path, name))
+        if pending is not None:
+            links = links.unionByName(pending.select(*links.columns[:-1], F.lit(True).alias("waited")))
+        wanted = (links.groupBy(*keys).agg(F.min("year").alias("year"), F.max("waited").alias("waited"))
+                  .join(getattr(stored, name).select(*keys), keys, "left_anti"))
+        known = getattr(stored, dimension).select(key)
+        rows = current_rows().join(known, key, "left_anti")
+        if dimension != "genres":  # the genre list is kept whole, the others as far as links name them
+            rows = rows.join(wanted.groupBy(key).agg(F.min("year").alias("year")), key)
+        known = known.unionByName(stage(dimension, rows).select(key))
+        stage(name, wanted.join(known, key, "left_semi"))
+        stage(f"held_{name}", wanted.join(known, key, "left_anti"))
     for name in INGEST_ORDER:
+        if name == "movies":  # last, and after the waiting links are noted: a rerun then finishes what is missing
+            for link, _, _ in details.values():
+                (staged[f"held_{link}"].drop("waited").write.mode("overwrite")
+                 .parquet(_pending_path(catalog_path, link)))
         _typed(staged[name], name).write.mode("append").parquet(f"{catalog_path}/{name}")
     return staged
 
@@ -159,17 +164,22 @@ def load_audit(staged: dict[str, DataFrame], spark: SparkSession, first_year: in
     """(year, table_name, staged, inserted) for every year and audited table, zeros included.
 
     Rows carry the year a year-by-year run would derive them in. ``staged``
-    counts the link rows of the year's admitted movies as derived, before
-    comparing with stored links and before links lacking a dimension row are
-    held back; ``inserted`` counts what was appended. Dimension keys already
-    stored, or inserted in an earlier year, were removed while staging.
+    counts the link rows of the year's admitted movies as derived, ``inserted``
+    those of them that were not stored before, including links that still wait
+    for a dimension row. Dimension keys already stored, or inserted in an
+    earlier year, were removed while staging.
     """
+    def inserted(name: str) -> DataFrame:
+        if f"held_{name}" not in staged:
+            return staged[name]
+        return staged[name].unionByName(staged[f"held_{name}"]).where("NOT waited")
+
     def per_year(df: DataFrame, name: str, column: str) -> DataFrame:
         return df.groupBy("year").agg(F.count(F.lit(1)).alias(column)).withColumn("table_name", F.lit(name))
 
     staged_counts = reduce(DataFrame.unionByName, [
         per_year(staged.get(f"derived_{name}", staged[name]), name, "staged") for name in AUDITED])
-    inserted_counts = reduce(DataFrame.unionByName, [per_year(staged[name], name, "inserted") for name in AUDITED])
+    inserted_counts = reduce(DataFrame.unionByName, [per_year(inserted(name), name, "inserted") for name in AUDITED])
     grid = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year")).select(
         "year", F.explode(F.array(*[F.lit(t) for t in AUDITED])).alias("table_name"))
     joined = (grid.join(staged_counts, ["year", "table_name"], "left")

@@ -50,7 +50,40 @@ def payload_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return P.payload_rejects(_landing(spark, folder))
+    """Unusable responses, written to a quarantine table and read back."""
+    path = f"{new_run_dir(spark, 'quarantine')}/rejects"
+    P.write_quarantine(P.payload_rejects(_landing(spark, folder)), path)
+    return spark.read.parquet(path).select("kind", "request_id", "subject_id", "reason")
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many responses the quarantine table holds per kind, reason and landing day."""
+    return P.quarantine_summary(_landing(spark, folder), payload_rejects(spark, folder))
+
+
+def movie_snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Key fields of all exports that are no integers."""
+    landing = _landing(spark, folder)
+    return S.rejected_keys(landing.movie_snapshot, landing.people_snapshot, landing.table("export_records"))
+
+
+def invalid_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches without words."""
+    return C.invalid_searches(_landing(spark, folder).table("search_requests"))
+
+
+def _written(frame: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    frame.write.mode(mode).parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def _append_new(spark: SparkSession, stored: DataFrame, new) -> DataFrame:
+    """Store a table, append the rows that ``new`` finds missing in it, and return those rows."""
+    root = new_run_dir(spark, "insert")
+    table = _written(stored, f"{root}/table")
+    added = _written(new(table), f"{root}/new")
+    _written(added, f"{root}/table", "append")
+    return added
 
 
 def movie_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +232,8 @@ def update_movies(spark: SparkSession, folder: str) -> DataFrame:
     landing = _landing(spark, folder)
     stored = S.load_movies(landing.movie_snapshot)
     updates = N.movie_details(landing.movie_responses)
-    return M.keyed_update(stored, updates, "movie_id", schemas.CHANGING_MOVIE_COLUMNS)
+    updated = M.keyed_update(stored, updates, "movie_id", schemas.CHANGING_MOVIE_COLUMNS)
+    return _written(updated, f"{new_run_dir(spark, 'update')}/movies")
 
 
 def update_people(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,27 +241,30 @@ def update_people(spark: SparkSession, folder: str) -> DataFrame:
     stored = S.load_people(landing.people_snapshot)
     updates = N.person_details(landing.person_responses).select(
         "person_id", F.when(~F.isnan("popularity"), F.col("popularity")).alias("popularity"))
-    return M.keyed_update(stored, updates, "person_id", ["popularity"])
+    return _written(M.keyed_update(stored, updates, "person_id", ["popularity"]), f"{new_run_dir(spark, 'update')}/people")
 
 
 def insert_entities(spark: SparkSession, folder: str) -> DataFrame:
-    """People whose id is not stored, each from its first usable response."""
+    """Append people whose id is not stored, each from its first usable response; returns them."""
     landing = _landing(spark, folder)
-    stored = S.stored_ids(landing.people_snapshot, "person_id").withColumnRenamed("person_id", "body_id")
     batch = P.valid_responses(landing.person_responses)
-    new = M.new_entities(batch, stored, "body_id", ["body_id", "body"])
-    parsed = new.select("body_id", F.from_json("body", schemas.PERSON_BODY).alias("b"))
-    return N.people_from_parsed(parsed)
+
+    def new(people: DataFrame) -> DataFrame:
+        rows = M.new_entities(batch, people.select(F.col("person_id").alias("body_id")), "body_id", ["body_id", "body"])
+        return N.people_from_parsed(rows.select("body_id", F.from_json("body", schemas.PERSON_BODY).alias("b")))
+
+    return _append_new(spark, S.load_people(landing.people_snapshot), new)
 
 
 def insert_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Credit links of responses fetched after the cutoff that earlier responses lack."""
+    """Append the credit links of responses fetched after the cutoff that earlier ones lack; returns them."""
     landing = _landing(spark, folder)
     valid = P.valid_responses(landing.credit_responses)
     before = F.col("fetched_at") < F.lit(LINK_INSERT_CUTOFF).cast("timestamp_ntz")
     stored = N.people_links_of(valid.where(before))
     batch = N.people_links_of(valid.where(~before))
-    return M.new_links(batch, stored, ["movie_id", "person_id", "role_id"])
+    keys = ["movie_id", "person_id", "role_id"]
+    return _append_new(spark, stored.select(*keys).distinct(), lambda links: M.new_links(batch, links, keys))
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,16 +8,21 @@ A file may start with a UTF-8 byte-order mark.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+from marquee.sources.tables import absent
+
+# Outer spaces are part of a text; Spark's writer would drop them by default.
+SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+OPTIONS = {**SPACES, "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
            "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
 # A quoted empty field is read as this marker and turned back into "" for text
 # columns, so that empty text and NULL stay distinct.
 EMPTY_MARKER = "\u0001"
-READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE",
+READ_OPTIONS = {**SPACES, "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE",
                 "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8", "nullValue": "", "emptyValue": EMPTY_MARKER}
 
 
@@ -43,8 +48,10 @@ def overwrite_csv(df: DataFrame, path: str) -> None:
 def _existing_columns(spark: SparkSession, path: str) -> list[str] | None:
     try:
         return spark.read.options(**READ_OPTIONS).csv(path).columns
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if absent(error):
+            return None
+        raise
 
 
 def append_csv(df: DataFrame, path: str) -> None:

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.schemas import ID_ONLY
 from marquee.sources.landing import DETAIL_SUBJECTS, Landing, kind_of
@@ -21,15 +22,21 @@ from marquee.sources.landing import DETAIL_SUBJECTS, Landing, kind_of
 def body_id(body: Column) -> Column:
     """The integer ``id`` of a body; NULL for truncated text or error bodies.
 
-    Spark's JSON reader nulls every field of text that does not parse, so one
-    narrow parse decides validity. The optimizer prunes the parse to ``id``.
+    The body is parsed as the only element of an array: text after the object, or a
+    second object, then does not parse or gives another element.
     """
-    return F.from_json(body, ID_ONLY).getField("id")
+    return F.when(_is_object(body), F.from_json(body, ID_ONLY).getField("id"))
+
+
+def _is_object(body: Column) -> Column:
+    """Whether a body is one complete JSON object."""
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(ID_ONLY))
+    return F.coalesce((F.size(whole) == 1) & body.rlike(r"^\s*\{"), F.lit(False))
 
 
 def reject_reason(body: Column) -> Column:
     """Why a body is unusable: ``unparseable`` or ``no_id``; NULL when usable."""
-    return (F.when(F.json_object_keys(body).isNull(), F.lit("unparseable"))
+    return (F.when(~_is_object(body), F.lit("unparseable"))
             .when(body_id(body).isNull(), F.lit("no_id")))
 
 
@@ -69,6 +76,14 @@ def payload_rejects(landing: Landing) -> DataFrame:
             .dropDuplicates(["kind", "request_id"]))
 
 
+def quarantine_summary(landing: Landing, rejects: DataFrame) -> DataFrame:
+    """Rejected responses per kind, reason and day of landing, for the rows of a quarantine table."""
+    days = (_detail_rows(landing).groupBy("kind", "request_id")
+            .agg(F.min(F.to_date("landed_at")).alias("landing_day")))
+    return (rejects.join(days, ["kind", "request_id"]).groupBy("kind", "reason", "landing_day")
+            .agg(F.count(F.lit(1)).alias("responses")))
+
+
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Write rejected responses to a quarantine table partitioned by kind."""
     rejects.write.mode("overwrite").partitionBy("kind").parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import strict_date
 from marquee.functions.numbers import decimal_text, id_text, whole_number_text
 from marquee.operators.latest import first_by_key
-from marquee.schemas import MOVIE_COLUMNS, PEOPLE_COLUMNS
+from marquee.schemas import CATALOG_TABLES, MOVIE_COLUMNS, PEOPLE_COLUMNS
 
 _MOVIE_TYPES = {
     "popularity": "number", "budget": "number", "revenue": "number", "runtime": "number",
@@ -71,6 +71,28 @@ def rejected_lines(snapshot: DataFrame, key: str) -> DataFrame:
             .select("line_no", F.col(key).alias("raw_id")))
 
 
+def rejected_keys(movie_snapshot: DataFrame, people_snapshot: DataFrame, export_records: DataFrame) -> DataFrame:
+    """Every key field of the exports that is not an integer, with its text as given.
+
+    Link lines may have several. ``export_records`` holds the lines of all ten tables with their
+    values in column order; a value missing at the end of a line is a null key.
+    """
+    def of(lines: DataFrame, source: str, table: str, column: str, text) -> DataFrame:
+        rejected = id_text(F.nullif(text, F.lit(""))).isNull()
+        return lines.where(rejected).select(
+            F.lit(source).alias("source"), F.lit(table).alias("table_name"), F.col("line_no"),
+            F.lit(column).alias("key_column"), text.alias("raw_id"))
+
+    fields = export_records.select("table_name", "line_no", "fields", F.posexplode(F.create_map(*[
+        x for table, (_, names) in CATALOG_TABLES.items() for x in (F.lit(table), F.array(*[F.lit(n) for n in names]))
+    ])[F.col("table_name")]).alias("place", "key_column")).withColumn("raw_id", F.get("fields", F.col("place")))
+    exported = fields.where(id_text(F.nullif(F.col("raw_id"), F.lit(""))).isNull()).select(
+        F.lit("export_records").alias("source"), "table_name", "line_no", "key_column", "raw_id")
+    return (of(movie_snapshot, "movie_snapshot", "movies", "movie_id", F.col("movie_id"))
+            .unionByName(of(people_snapshot, "people_snapshot", "people", "person_id", F.col("person_id")))
+            .unionByName(exported))
+
+
 def repeated_keys(snapshot: DataFrame, key: str) -> DataFrame:
     """Accepted ids written on more than one line: (id, lines)."""
     ids = snapshot.select(id_text(F.nullif(F.col(key), F.lit(""))).alias(key)).where(F.col(key).isNotNull())
