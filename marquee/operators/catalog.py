@@ -140,10 +140,9 @@ def title_search(searches: DataFrame, movies: DataFrame, key: str = "search_id",
     return checked.select(key, "movie_id", "title")
 
 
-def invalid_searches(searches: DataFrame, key: str = "search_id", query: str = "query") -> DataFrame:
+def invalid_searches(searches: DataFrame, query: str = "query") -> DataFrame:
     """Searches with no words (blank or white space only), as given, with the reason."""
-    return (searches.where(F.size(search_words(F.col(query))) == 0)
-            .select(key, "requested_at", query, F.lit("no_words").alias("reason")))
+    return searches.where(F.size(search_words(F.col(query))) == 0).withColumn("reason", F.lit("no_words"))
 
 
 # ---------------------------------------------------------------- ranking

@@ -205,9 +205,7 @@ class FeatureEstimator(Estimator, _FeatureParams, DefaultParamsReadable, Default
         cached_here = not profile.is_cached
         if cached_here:
             profile.cache()
-        stats = scaling_statistics(profile).first()
-        means = [float(stats[f"{c}_mean"]) if stats[f"{c}_mean"] is not None else 0.0 for c in NUMERIC]
-        scales = [float(stats[f"{c}_sd"]) if stats[f"{c}_sd"] else 1.0 for c in NUMERIC]
+        means, scales = fitted_scaling(profile)
         languages = language_vocabulary(profile)
         vocab = {family: [] for family, _, _, _ in FAMILIES}
         for row in top_k_vocabulary(profile, self.getOrDefault(self.topK)).orderBy("family", "rank").collect():
@@ -231,6 +229,13 @@ def scaling_statistics(profile: DataFrame) -> DataFrame:
     return profile.agg(*aggs)
 
 
+def fitted_scaling(profile: DataFrame) -> tuple[list[float], list[float]]:
+    """Means and deviations of the numeric columns; 0 and 1 where there are none."""
+    stats = scaling_statistics(profile).first()
+    return ([float(stats[f"{c}_mean"]) if stats[f"{c}_mean"] is not None else 0.0 for c in NUMERIC],
+            [float(stats[f"{c}_sd"]) if stats[f"{c}_sd"] else 1.0 for c in NUMERIC])
+
+
 def language_vocabulary(profile: DataFrame) -> list[str]:
     """Distinct non-null languages of the cohort, sorted (a bounded code list)."""
     rows = profile.where(F.col("original_language").isNotNull()).select("original_language").distinct().collect()
@@ -239,11 +244,11 @@ def language_vocabulary(profile: DataFrame) -> list[str]:
 
 # ---------------------------------------------------------------- query forms
 
-def standardize(profile: DataFrame, model: FeatureModel) -> DataFrame:
-    """(movie_id, budget_z, runtime_z, year_z) with the model's fitted statistics."""
+def standardize(cohort: DataFrame) -> DataFrame:
+    """(movie_id, budget_z, runtime_z, year_z) of cohort movies, with the cohort's own statistics."""
     values = {"budget": F.col("budget"), "runtime": F.col("runtime"), "year": F.year("release_date")}
-    means, scales = model.getOrDefault(model.means), model.getOrDefault(model.scales)
-    return profile.select("movie_id", *[
+    means, scales = fitted_scaling(cohort)
+    return cohort.select("movie_id", *[
         F.coalesce((values[c].cast("double") - F.lit(m)) / F.lit(sd), F.lit(0.0)).alias(f"{c}_z")
         for c, m, sd in zip(NUMERIC, means, scales)])
 

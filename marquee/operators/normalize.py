@@ -34,10 +34,26 @@ def current_responses(responses: DataFrame, key: str) -> DataFrame:
     return latest_by_key(valid, [key], ["body"])
 
 
+def parsed_bodies(rows: DataFrame, key: str, schema: T.StructType, name: str) -> DataFrame:
+    """(key, name): each ``body`` parsed as a struct in which fields of the wrong JSON type are NULL.
+
+    Text fields are read as variants first: read as text, a number or an object would become its JSON text.
+    """
+    text = [f.name for f in schema if f.dataType == T.StringType()]
+    read_as = T.StructType([T.StructField(f.name, T.VariantType() if f.name in text else f.dataType) for f in schema])
+    read = rows.select(key, F.from_json("body", read_as, {"allowNonNumericNumbers": "false"}).alias(name))
+    fields = []
+    for field in schema.names:
+        value = F.col(name).getField(field)
+        if field in text:
+            value = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        fields.append(value.alias(field))
+    return read.select(key, F.struct(*fields).alias(name))
+
+
 def current_movies(movie_responses: DataFrame) -> DataFrame:
     """Per requested movie id, its latest usable response parsed: (movie_id, m)."""
-    cur = current_responses(movie_responses, "movie_id")
-    return cur.select("movie_id", F.from_json("body", schemas.MOVIE_BODY).alias("m"))
+    return parsed_bodies(current_responses(movie_responses, "movie_id"), "movie_id", schemas.MOVIE_BODY, "m")
 
 
 def details_from_current(cur: DataFrame) -> DataFrame:
@@ -127,8 +143,7 @@ def top_billed_cast(credit_responses: DataFrame) -> DataFrame:
 
 def _current_by_body_id(responses: DataFrame, schema: T.StructType) -> DataFrame:
     valid = valid_responses(responses)
-    cur = latest_by_key(valid, ["body_id"], ["body"])
-    return cur.select("body_id", F.from_json("body", schema).alias("b"))
+    return parsed_bodies(latest_by_key(valid, ["body_id"], ["body"]), "body_id", schema, "b")
 
 
 def person_details(person_responses: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.models.training import DEFAULT_MODEL, MODEL_KINDS, ModelStore
 from marquee.operators.catalog import TARGETS, Catalog, first_title_match, movie_profile
+from marquee.session import work_dir
 
 
 def predict_by_title(requests: DataFrame, catalog: Catalog, store: ModelStore) -> DataFrame:
@@ -24,12 +25,14 @@ def predict_by_title(requests: DataFrame, catalog: Catalog, store: ModelStore) -
                .when(~F.col("model").isin(list(MODEL_KINDS)), F.lit("bad_model")))
     req = req.withColumn("_invalid", invalid)
     valid = req.where(F.col("_invalid").isNull())
+    work_dir(store.spark)
+    # Titles are matched once and profiles built once, however many models score them.
     matched = first_title_match(valid, catalog.movies).select(
-        "request_id", "movie_id", F.col("title").alias("_title"))
+        "request_id", "movie_id", F.col("title").alias("_title")).checkpoint()
     scored = valid.join(matched, "request_id").select("request_id", "movie_id", "model", "target")
     # The pairs are bounded by the saved models (three kinds times three targets).
     pairs = [(r["model"], r["target"]) for r in scored.select("model", "target").distinct().collect()]
-    profile = movie_profile(catalog)
+    profile = movie_profile(catalog).join(scored.select("movie_id").distinct(), "movie_id", "left_semi").checkpoint()
     preds = []
     for kind, target in pairs:
         wanted = scored.where((F.col("model") == kind) & (F.col("target") == target)).select("movie_id").distinct()

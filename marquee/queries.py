@@ -69,7 +69,8 @@ def movie_snapshot_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_searches(spark: SparkSession, folder: str) -> DataFrame:
     """Searches without words."""
-    return C.invalid_searches(_landing(spark, folder).table("search_requests"))
+    return C.invalid_searches(_landing(spark, folder).table("search_requests")).select(
+        "search_id", "requested_at", "query", "reason")
 
 
 def _written(frame: DataFrame, path: str, mode: str = "error") -> DataFrame:
@@ -251,7 +252,7 @@ def insert_entities(spark: SparkSession, folder: str) -> DataFrame:
 
     def new(people: DataFrame) -> DataFrame:
         rows = M.new_entities(batch, people.select(F.col("person_id").alias("body_id")), "body_id", ["body_id", "body"])
-        return N.people_from_parsed(rows.select("body_id", F.from_json("body", schemas.PERSON_BODY).alias("b")))
+        return N.people_from_parsed(N.parsed_bodies(rows, "body_id", schemas.PERSON_BODY, "b"))
 
     return _append_new(spark, S.load_people(landing.people_snapshot), new)
 
@@ -347,13 +348,12 @@ def multi_hot(spark: SparkSession, folder: str, target: str = "revenue") -> Data
 
 
 def standardize(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
-    profile = _revenue_profile(spark, folder, target)
-    return FE.standardize(profile, FE.FeatureEstimator().fit(profile))
+    return FE.standardize(C.cohort_movies(_catalog(spark, folder).movies, target))
 
 
 def language_one_hot(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:
-    profile = _revenue_profile(spark, folder, target)
-    return FE.language_one_hot(profile, FE.language_vocabulary(profile))
+    cohort = C.cohort_movies(_catalog(spark, folder).movies, target)
+    return FE.language_one_hot(cohort, FE.language_vocabulary(cohort))
 
 
 def feature_matrix(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:

@@ -67,8 +67,7 @@ def upsert_current_movies(spark: SparkSession, landing_dir: str, table_path: str
     current = current_version(spark, table_path)
     if current is None:
         return spark.createDataFrame([], schemas.MOVIES)
-    parsed = current.select("movie_id", F.from_json("body", schemas.MOVIE_BODY).alias("m"))
-    return N.details_from_current(parsed)
+    return N.details_from_current(N.parsed_bodies(current, "movie_id", schemas.MOVIE_BODY, "m"))
 
 
 # ---------------------------------------------------------------- discovered ids

@@ -169,3 +169,14 @@ def test_new_entities_first_arrival_and_stored_wins(spark):
     links = spark.createDataFrame([(1, 2, 1), (1, 2, 1), (1, 3, 1)], "movie_id long, person_id long, role_id int")
     have = spark.createDataFrame([(1, 3, 1)], "movie_id long, person_id long, role_id int")
     assert [tuple(r) for r in M.new_links(links, have, ["movie_id", "person_id", "role_id"]).collect()] == [(1, 2, 1)]
+
+
+def test_text_and_numbers_of_the_wrong_json_type_are_null(spark):
+    rows = [(1, 1, 0, movie(1, title=2012, budget="NaN", overview={"text": "x"}, status="Released")),
+            (2, 2, 0, movie(2, title="2012", budget=7))]
+    got = {r.movie_id: r for r in N.movie_details(responses(spark, rows)).collect()}
+    assert (got[1].title, got[1].budget, got[1].overview, got[1].status) == (None, None, None, "Released")
+    assert (got[2].title, got[2].budget) == ("2012", 7.0)
+    people = responses(spark, [(1, 5, 0, '{"id": 5, "name": 50, "popularity": 1.5}')], "person_id")
+    person = N.person_details(people).first()
+    assert person.person_name is None and person.popularity == 1.5

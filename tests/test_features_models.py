@@ -35,7 +35,7 @@ def test_vocabulary_equals_counting_the_wide_join(cat, profile):
 
 def test_standardize_law_and_feature_layout(profile):
     model = FE.FeatureEstimator().fit(profile)
-    z = FE.standardize(profile, model).toPandas()
+    z = FE.standardize(profile).toPandas()
     stats = profile.select("budget", "runtime", F.year("release_date").alias("year")).toPandas()
     for c in ["budget", "runtime", "year"]:
         x = stats[c].dropna()
