@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 MARK = "▁"  # how vocabularies write a space
 BATCH_CHARS = 1 << 21
 INDEX_CHARS = 1 << 19
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 # Bytes that UTF-8 never uses: the end of a word, and what stands for a zero byte.
 _END, _ZERO = 0xFF, 0xFE
 
@@ -101,8 +101,9 @@ class Vocabulary:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as the bytes of 32-bit numbers."""
-        joined = b"\xff".join(w.encode().replace(b"\0", b"\xfe") for w in words) + b"\xff"
-        data = np.frombuffer(joined, np.uint8)
+        # The lone surrogate, which no text holds, becomes the byte _END.
+        joined = ("\udcff".join(words) + "\udcff").encode("utf-8", "surrogateescape")
+        data = np.frombuffer(joined.replace(b"\0", b"\xfe"), np.uint8)
         number, start = self.edges(data)
         ends = start + self.lengths[number]
         begins = np.flatnonzero((data & 0xC0) != 0x80)  # characters, and the ends of words
@@ -114,7 +115,11 @@ class Vocabulary:
         number, start, ends = number[~single], start[~single], ends[~single]
         alive = np.zeros(len(data), np.uint8)
         alive[begins] = 1
-        following, token, alive = self._relax(number, start, ends, following, token, alive)
+        by_order = np.argsort(self.order[number] * len(data) + start)
+        number, start, ends = number[by_order], start[by_order], ends[by_order]
+        joins, inner = _relax(start, ends, following)
+        token[start[joins]] = self.ids[number[joins]]  # of several joins at one place, the last counts
+        alive[inner] = 0
         at = np.flatnonzero(alive)
         found, last = token[at], data[at] == _END
         count = np.where(last, 0, np.where(found >= 0, 1, following[at] - at))
@@ -127,19 +132,23 @@ class Vocabulary:
         whole = ids.tobytes()
         return [whole[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _relax(self, number, start, ends, following, token, alive):
-        """Join tokens along the edges, in merge order, then by position."""
-        by_order = np.lexsort((start, self.order[number]))
-        following, token, alive = following.tolist(), token.tolist(), bytearray(alive)
-        for left, right, piece in zip(start[by_order].tolist(), ends[by_order].tolist(),
-                                      self.ids[number[by_order]].tolist()):
-            if alive[left]:
-                middle = following[left]
-                if middle < right and following[middle] == right:
-                    following[left] = right
-                    token[left] = piece
-                    alive[middle] = 0
-        return np.array(following), np.array(token, np.int32), np.frombuffer(alive, np.uint8)
+
+def _relax(start: np.ndarray, ends: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join tokens along the edges, in the order given: the edges that joined two, and where the second ones began.
+
+    ``following`` has the end of the token at each start. A token that was joined to the one before gets -1,
+    which leads to the last entry, where no edge ends.
+    """
+    following = following.tolist()
+    joins, inner = [], []
+    for edge, (left, right) in enumerate(zip(start.tolist(), ends.tolist())):
+        middle = following[left]
+        if following[middle] == right:
+            following[left] = right
+            following[middle] = -1
+            joins.append(edge)
+            inner.append(middle)
+    return np.array(joins, np.int64), np.array(inner, np.int64)
 
 
 _WORDS = re.compile(r"\n| *[^ \n]+| +")
@@ -157,11 +166,11 @@ class Encoder:
         split = [_WORDS.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        if new := list({w for words in split for w in words if w not in self.known}):
+        if new := list(set().union(*split).difference(self.known)):
             for group in _groups(new, INDEX_CHARS):
                 self.known.update(zip(group, self.vocabulary.encode_words(group)))
-        known = self.known
-        return [b"".join([known[w] for w in words]) for words in split]
+        ids_of = self.known.__getitem__
+        return [b"".join(map(ids_of, words)) for words in split]
 
 
 def _groups(texts: list[str], limit: int = BATCH_CHARS):
