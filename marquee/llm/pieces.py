@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 MARK = "▁"  # how vocabularies write a space
-BATCH_CHARS = 1 << 21
+BATCH_CHARS = 1 << 20
 INDEX_CHARS = 1 << 19
 CACHED_WORDS = 200_000
 # Bytes that UTF-8 never uses: the end of a word, and what stands for a zero byte.
@@ -173,7 +175,7 @@ class Encoder:
         return [b"".join(map(ids_of, words)) for words in split]
 
 
-def _groups(texts: list[str], limit: int = BATCH_CHARS):
+def _groups(texts: list[str], limit: int):
     group, size = [], 0
     for text in texts:
         if group and size + len(text) > limit:
@@ -185,6 +187,20 @@ def _groups(texts: list[str], limit: int = BATCH_CHARS):
         yield group
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in runs that hold about ``BATCH_CHARS`` bytes or ids in ``column``, or one longer row."""
+    for batch in batches:
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        sizes = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        row = 0
+        while row < len(sizes):
+            before = sizes[row - 1] if row else 0
+            end = max(row + 1, int(np.searchsorted(sizes, before + BATCH_CHARS, side="right")))
+            yield batch.slice(row, end - row)
+            row = end
+
+
 def _schema(documents: DataFrame, dropped: str, added: str) -> str:
     return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != dropped] + [added])
 
@@ -200,9 +216,9 @@ def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, column: str = "p
 
     def encode(batches):
         encoder = Encoder(shared.value)
-        for batch in batches:
+        for batch in _slices(batches, "text"):
             texts = batch.column("text")
-            ids = [i for group in _groups([t.as_py() or "" for t in texts]) for i in encoder(group)]
+            ids = encoder([t or "" for t in texts.to_pylist()])
             offsets = np.zeros(len(ids) + 1, np.int32)
             np.cumsum([len(i) // 4 for i in ids], out=offsets[1:])
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -224,10 +240,11 @@ def decode_pieces(documents: DataFrame, vocabulary: Vocabulary, pieces: str = "p
 
     def decode(batches):
         surface = shared.value.surface
-        for batch in batches:
+        for batch in _slices(batches, pieces):
             lists = batch.column(pieces)
-            values = lists.values.to_numpy(zero_copy_only=False).astype(np.int64)
-            offsets = lists.offsets.to_numpy().tolist()
+            first = lists.offsets[0].as_py()  # a slice shares the values of its batch
+            values = lists.values.slice(first, lists.offsets[-1].as_py() - first).to_numpy(zero_copy_only=False)
+            offsets = (lists.offsets.to_numpy() - first).tolist()
             texts = []
             for k, null in enumerate(lists.is_null().to_pylist()):
                 text = b"".join([surface[i] for i in values[offsets[k]:offsets[k + 1]].tolist()])
