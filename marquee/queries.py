@@ -19,9 +19,12 @@ from marquee.operators import constraints as K
 from marquee.models import training as MT
 from marquee.operators import discovery as D
 from marquee.operators import features as FE
+from marquee.operators import history as H
 from marquee.operators import merge as M
 from marquee.operators import normalize as N
+from marquee.plans import backlog as B
 from marquee.plans import catalog_jobs as CJ
+from marquee.plans import export_load as EL
 from marquee.plans import exports as EX
 from marquee.plans import prediction as PR
 from marquee.session import new_run_dir, work_dir
@@ -285,6 +288,20 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
+def movie_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.movie_history(_landing(spark, folder).movie_responses)
+
+
+def load_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the ten exported files into a catalog of stored movies, people and roles; returns all its links."""
+    landing = _landing(spark, folder)
+    root = new_run_dir(spark, "exports")
+    for name in ("movies", "people", "roles"):
+        _written(CJ.bootstrap_tables(landing)[name], f"{root}/catalog/{name}")
+    EL.load_exports(landing.table("export_records"), f"{root}/catalog", f"{root}/staging")
+    return EL.stored_links(spark, f"{root}/catalog")
+
+
 # ------------------------------------------------------------ discovery
 
 def discover_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,6 +349,10 @@ def new_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
                         keywords.select(F.lit("keyword").alias("kind"), "id")])
 
 
+def fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return B.fetch_backlog(_landing(spark, folder), f"{new_run_dir(spark, 'backlog')}/current")
+
+
 # ------------------------------------------------------------ features
 
 def _revenue_profile(spark: SparkSession, folder: str, target: str = "revenue") -> DataFrame:

@@ -338,3 +338,57 @@ SELECT s.movie_id,
 FROM sm s LEFT JOIN md u ON u.movie_id = s.movie_id"""
 
 STORED_PEOPLE_SQL = _with(**_STORED_CTES) + "SELECT * FROM sp"
+
+_STATE = "popularity, revenue, status, vote_average, vote_count, release_date"
+
+MOVIE_HISTORY_SQL = _with(
+    vm=_valid("movie_responses", "movie_id"),
+    states=f"""SELECT movie_id, fetched_at, {_MOVIE_COLS} FROM vm
+               QUALIFY row_number() OVER (PARTITION BY movie_id, fetched_at ORDER BY request_id DESC) = 1""",
+    texts=f"""SELECT movie_id, fetched_at, {_STATE}, CAST([{", ".join(
+        f"CAST({c} AS VARCHAR)" for c in _STATE.split(", "))}] AS VARCHAR) AS held FROM states""",
+    starts="""SELECT * FROM texts QUALIFY held IS DISTINCT FROM
+              lag(held) OVER (PARTITION BY movie_id ORDER BY fetched_at)""",
+) + f"""SELECT movie_id, fetched_at AS valid_from,
+  lead(fetched_at) OVER (PARTITION BY movie_id ORDER BY fetched_at) AS valid_to, {_STATE} FROM starts"""
+
+
+def _attempts(kind: str, subject: str) -> str:
+    return f"""SELECT '{kind}' AS kind, {subject} AS id, count(DISTINCT request_id) AS attempts,
+                      max(fetched_at) AS last_attempt FROM {kind}_responses GROUP BY {subject}"""
+
+
+FETCH_BACKLOG_SQL = _with(
+    **_DISCOVER_CTES, **_STORED_CTES, **_LINK_CTES,
+    vpe=_valid("person_responses", None), vco=_valid("company_responses", None),
+    vkd=_valid("keyword_detail_responses", None),
+    found="SELECT DISTINCT movie_id FROM di WHERE movie_id NOT IN (SELECT movie_id FROM sm)",
+    admitted="SELECT movie_id FROM md WHERE budget > 50000 AND movie_id IN (SELECT movie_id FROM found)",
+    wanted="""SELECT 'movie' AS kind, movie_id AS id FROM found WHERE movie_id NOT IN (SELECT movie_id FROM md)
+    UNION SELECT 'credit', movie_id FROM admitted WHERE movie_id NOT IN (SELECT movie_id FROM vc)
+    UNION SELECT 'keyword', movie_id FROM admitted WHERE movie_id NOT IN (SELECT movie_id FROM vk)
+    UNION SELECT 'person', person_id FROM mpe WHERE movie_id IN (SELECT movie_id FROM admitted)
+      AND person_id NOT IN (SELECT person_id FROM sp) AND person_id NOT IN (SELECT body_id FROM vpe)
+    UNION SELECT 'company', id FROM mp WHERE movie_id IN (SELECT movie_id FROM admitted)
+      AND id NOT IN (SELECT body_id FROM vco)
+    UNION SELECT 'keyword_detail', id FROM mk WHERE movie_id IN (SELECT movie_id FROM admitted)
+      AND id NOT IN (SELECT body_id FROM vkd)""",
+    attempts=" UNION ALL ".join(_attempts(kind, subject) for kind, subject in [
+        ("movie", "movie_id"), ("credit", "movie_id"), ("keyword", "movie_id"), ("person", "person_id"),
+        ("company", "company_id"), ("keyword_detail", "keyword_id")]),
+) + """SELECT kind, id, coalesce(attempts, 0) AS attempts, last_attempt
+FROM wanted LEFT JOIN attempts USING (kind, id)"""
+
+LOAD_EXPORTS_SQL = _with(
+    **_STORED_CTES,
+    lines=f"""SELECT table_name AS t, {_id("nullif(fields[1], '')")} AS a, {_id("nullif(fields[2], '')")} AS b,
+                     {_id("nullif(fields[3], '')")} AS c FROM export_records""",
+    keys="""SELECT t, a FROM lines WHERE a IS NOT NULL UNION SELECT 'movies', movie_id FROM sm
+            UNION SELECT 'people', person_id FROM sp UNION SELECT 'roles', unnest([1, 2, 3, 4])""",
+    parents="""SELECT * FROM (VALUES ('movie_genres', 'genres'), ('movie_productions', 'productions'),
+               ('movie_keywords', 'keywords'), ('movie_people', 'people')) AS v(t, parent)""",
+) + """SELECT DISTINCT l.t AS table_name, l.a AS movie_id, l.b AS linked_id,
+  CASE WHEN l.t = 'movie_people' THEN l.c ELSE 0 END AS role_id
+FROM lines l JOIN parents p ON l.t = p.t
+JOIN keys m ON m.t = 'movies' AND m.a = l.a JOIN keys k ON k.t = p.parent AND k.a = l.b
+WHERE l.t <> 'movie_people' OR l.c IN (SELECT a FROM keys WHERE t = 'roles')"""

@@ -45,7 +45,7 @@ def valid_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("body_id", body_id(F.col("body"))).where(F.col("body_id").isNotNull())
 
 
-def _detail_rows(landing: Landing) -> DataFrame:
+def detail_rows(landing: Landing) -> DataFrame:
     """All six detail tables as (kind, request_id, subject_id, fetched_at, landed_at, body)."""
     frames = [
         landing.table(table).select(
@@ -62,7 +62,7 @@ def payload_scan(landing: Landing) -> DataFrame:
     Copies of a delivery are identical, so the de-duplication keeps any one;
     it runs after the parse on narrow rows, so bodies never cross a shuffle.
     """
-    rows = _detail_rows(landing).withColumn("body_id", body_id(F.col("body")))
+    rows = detail_rows(landing).withColumn("body_id", body_id(F.col("body")))
     return (rows.where(F.col("body_id").isNotNull())
             .select("kind", "request_id", "subject_id", "body_id", "fetched_at", "landed_at")
             .dropDuplicates(["kind", "request_id"]))
@@ -70,7 +70,7 @@ def payload_scan(landing: Landing) -> DataFrame:
 
 def payload_rejects(landing: Landing) -> DataFrame:
     """One row per distinct (kind, request_id) whose body is unusable, with the reason."""
-    rows = _detail_rows(landing).withColumn("reason", reject_reason(F.col("body")))
+    rows = detail_rows(landing).withColumn("reason", reject_reason(F.col("body")))
     return (rows.where(F.col("reason").isNotNull())
             .select("kind", "request_id", "subject_id", "reason")
             .dropDuplicates(["kind", "request_id"]))
@@ -78,7 +78,7 @@ def payload_rejects(landing: Landing) -> DataFrame:
 
 def quarantine_summary(landing: Landing, rejects: DataFrame) -> DataFrame:
     """Rejected responses per kind, reason and day of landing, for the rows of a quarantine table."""
-    days = (_detail_rows(landing).groupBy("kind", "request_id")
+    days = (detail_rows(landing).groupBy("kind", "request_id")
             .agg(F.min(F.to_date("landed_at")).alias("landing_day")))
     return (rejects.join(days, ["kind", "request_id"]).groupBy("kind", "reason", "landing_day")
             .agg(F.count(F.lit(1)).alias("responses")))

@@ -43,6 +43,17 @@ def typed_lines(snapshot: DataFrame, key: str, columns: list[str], types: dict[s
         *[_typed(c, types.get(c)) for c in columns if c != key])
 
 
+def exported_lines(export_records: DataFrame, table: str) -> DataFrame:
+    """Typed lines of one catalog table: (line_no, columns...), broken keys and fields missing at the end as NULL."""
+    schema, keys = CATALOG_TABLES[table]
+    types = _MOVIE_TYPES if table == "movies" else _PEOPLE_TYPES if table == "people" else {}
+    lines = export_records.where(F.col("table_name") == table).select(
+        "line_no", *[F.get("fields", F.lit(k)).alias(name) for k, name in enumerate(schema.names)])
+    return lines.select("line_no", *[
+        id_text(F.nullif(F.col(f.name), F.lit(""))).try_cast(f.dataType).alias(f.name) if f.name in keys
+        else _typed(f.name, types.get(f.name)) for f in schema])
+
+
 def _load(snapshot: DataFrame, key: str, columns: list[str], types: dict[str, str]) -> DataFrame:
     lines = typed_lines(snapshot, key, columns, types).where(F.col(key).isNotNull())
     first = first_by_key(lines, [key], [c for c in columns if c != key], order=("line_no",))

@@ -48,6 +48,9 @@ PAIRS = [
     ("stored_people", R.STORED_PEOPLE_SQL),
     ("bootstrap_load", R.BOOTSTRAP_LOAD_SQL),
     ("backfill_revenue_status", R.BACKFILL_REVENUE_STATUS_SQL),
+    ("movie_history", R.MOVIE_HISTORY_SQL),
+    ("fetch_backlog", R.FETCH_BACKLOG_SQL),
+    ("load_exports", R.LOAD_EXPORTS_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ from marquee import queries as q
 from marquee.operators import catalog as C
 from marquee.operators.features import FeatureEstimator, cohort_profile, top_k_vocabulary
 from marquee.plans import catalog_jobs as CJ
+from marquee.plans import export_load as EL
 from marquee.sources import csv as CSV
 from marquee.sources.landing import Landing
 from marquee.sources.payloads import body_id, reject_reason
@@ -78,3 +79,23 @@ def test_rejects_and_invalid_searches(spark, sf001, odd):
         assert rejects.where(F.col("raw_id").rlike(r"^[0-9]{1,18}(\.0)?$")).count() == 0
         violations = q.constraint_violations(spark, folder)
         assert violations.count() == violations.distinct().count()
+
+
+def test_exports_load_once_and_report_what_is_left_out(spark, tmp_path):
+    catalog = str(tmp_path / "catalog")
+    lines = [("movie_people", ["1", "7", "1"]), ("movie_people", ["1", "7", "9"]), ("movies", ["1.0", "First"]),
+             ("movies", ["1", "Second"]), ("movies", ["x", "Broken key"]), ("people", ["7", "2", "Name "]),
+             ("roles", ["1", " Actor"]), ("keywords", ["3", "same"]), ("keywords", ["4", "same"]),
+             ("movie_keywords", ["1", "3"]), ("movie_keywords", ["1"]), ("elsewhere", ["1"]), (None, None)]
+    records = spark.createDataFrame([(n, *line) for n, line in enumerate(lines)],
+                                    "line_no long, table_name string, fields array<string>")
+    for run in ("first", "second"):
+        EL.load_exports(records, catalog, str(tmp_path / run))
+        stored = C.Catalog.read(spark, catalog)
+        assert rows(stored.movies.select("movie_id", "title")) == [(1, "First")]
+        assert rows(stored.people.select("person_id", "gender", "person_name")) == [(7, 2, "Name ")]
+        assert rows(EL.stored_links(spark, catalog)) == [("movie_keywords", 1, 3, 0), ("movie_people", 1, 7, 1)]
+        report = lambda name: rows(spark.read.parquet(f"{catalog}/_report/{name}"))
+        assert report("export_rejects") == sorted([("movies", 4), ("movie_keywords", 10), ("elsewhere", 11), (None, 12)], key=str)
+        assert report("export_orphans") == [("movie_people", 1, 7, 9)]
+        assert report("shared_names") == [("keywords", "same", 2)]
