@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.operators import catalog as C
 from marquee.operators import constraints as K
+from marquee.models import backtest as BT
 from marquee.models import training as MT
 from marquee.operators import discovery as D
 from marquee.operators import features as FE
@@ -471,6 +472,12 @@ def predict_by_title(spark: SparkSession, folder: str) -> DataFrame:
     return PR.predict_by_title(_landing(spark, folder).predict_requests, _catalog(spark, folder), store)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, model: str = MT.DEFAULT_MODEL) -> DataFrame:
+    """Forecasts for films released since 2020 by models that know only earlier ones, with the outcome."""
+    root = new_run_dir(spark, "backtest")
+    return BT.forecast_backtest(_catalog(spark, folder), f"{root}/models", f"{root}/films", model)
+
+
 # ------------------------------------------------------------ jobs
 
 def bootstrap_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Feature and model laws at sf0.01, checked against brute force."""
 
+from dataclasses import replace
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee import queries as Q
+from marquee.models.backtest import forecast_backtest
 from marquee.models.training import ModelStore, fit
 from marquee.operators import catalog as C
 from marquee.operators import features as FE
@@ -117,3 +121,16 @@ def test_predict_by_title_statuses(spark, cat, tmp_path):
     scored = {r.movie_id: r.prediction for r in store.load("lr", "revenue").transform(C.movie_profile(cat)).collect()}
     assert abs(got[1].prediction - scored[first.movie_id]) < 1e-6
     assert got[4].movie_id is None and got[4].prediction is None
+
+
+def test_later_films_change_no_other_forecast(cat, tmp_path):
+    forecasts = forecast_backtest(cat, str(tmp_path / "m1"), str(tmp_path / "f1"), "lr").toPandas()
+    fewer = replace(cat, movies=cat.movies.where("release_date < DATE'2020-01-01' OR movie_id % 2 = 0"))
+    again = forecast_backtest(fewer, str(tmp_path / "m2"), str(tmp_path / "f2"), "lr").toPandas()
+    assert set(forecasts.target) == set(C.TARGETS) and forecasts.prediction.notna().all()
+    both = forecasts.merge(again, on=["target", "movie_id"], suffixes=("", "_again"))
+    assert len(both) == len(again) < len(forecasts)
+    assert np.allclose(both.prediction, both.prediction_again, rtol=1e-6)
+    assert np.allclose(both.baseline, both.baseline_again)
+    with pytest.raises(ValueError):
+        forecast_backtest(cat, str(tmp_path / "m3"), str(tmp_path / "f3"), "lr", cutoff=date(1900, 1, 1))
