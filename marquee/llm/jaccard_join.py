@@ -3,7 +3,8 @@
 1. **Candidates.** If two sets are similar enough, at most D tokens are in just one of them. Each set
    is cut by token hash into more than D classes, so some class is the same in both: a hash of each
    class is a key that linked documents share. Unlike single tokens, such keys are
-   hardly ever shared by documents that only hold a common line or passage.
+   hardly ever shared by documents that only hold a common line or passage. There are more classes than
+   needed, so each set leaves out as many of its weakest keys, those with the fewest uncommon tokens.
 2. **Groups.** Documents connected by keys form groups; no link leaves a group.
 3. **Token-group matrix.** Within a group, the tokens of the documents linked last are united. A
    document can only be similar to one of them if the union covers enough of its tokens; only then are they opened and
@@ -27,10 +28,12 @@ from marquee.llm.storage import joinable, stored
 from marquee.llm.text import mix, rolling_sums, span_hashes, text_runs, word_spans
 
 WORDS = 5
-PERCENT = 85
+PERCENT = 80
 TASK_BYTES = 4 << 20
 BLOCK_TOKENS = 500_000
 BATCH_KEYS = 2_000_000
+SAMPLED = 8  # one in so many documents shows which shingles are common
+MOST_COMMON = 200_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -69,19 +72,29 @@ def _schemes(percent: int) -> tuple[np.ndarray, np.ndarray]:
     return bounds, (100 - percent) * (bounds[1:-1] + bounds[2:] - 2) // (100 + percent)
 
 
-def class_keys(tokens: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys such that any two linked sets share one: (number of the set, key)."""
+def class_keys(tokens: np.ndarray, cuts: np.ndarray, percent: int,
+               common: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray]:
+    """Keys such that any two linked sets share one: (number of the set, key).
+
+    Linked sets agree in more than ``spare`` classes. So when all sets leave out their ``spare`` weakest classes by one
+    order, the strongest class in which two agree is left in both. ``common`` (ascending) only sets that order;
+    it must be the same for all sets.
+    """
     bounds, differing = _schemes(percent)
     sizes = np.diff(cuts)
     owners, keys = [], []
     owner = np.repeat(np.arange(len(sizes)), sizes)
     sparse = np.zeros(len(sizes), bool)
+    uncommon = np.ones(len(tokens), np.int64)
+    if len(common):
+        uncommon -= common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
     bucket = np.searchsorted(bounds, sizes, side="right") - 1
     for lower in (0, 1):
         scheme = bucket - lower
         used = (scheme >= 0) & (sizes > 0)
         most = differing[np.maximum(scheme, 0)]
-        classes = most + 1 + np.where(most > 0, 1 + most // 40, 0)
+        spare = np.where(most > 0, 1 + most // 10, 0)
+        classes = most + 1 + spare
         chosen = used[owner]
         own, token = owner[chosen], tokens[chosen]
         place = ((token >> np.uint64(32)) * classes[own].astype(np.uint64)) >> np.uint64(32)  # ascends with the token
@@ -90,10 +103,17 @@ def class_keys(tokens: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.n
         first = np.flatnonzero(new)
         if len(first):
             sums = np.add.reduceat(mix(token), first)
-            keys.append(mix(sums + mix(place[first] + (scheme[own[first]].astype(np.uint64) << np.uint64(32)))))
-            owners.append(own[first])
+            strength = np.add.reduceat(uncommon[chosen], first)
+            own = own[first]
+            key = mix(sums + mix(place[first] + (scheme[own].astype(np.uint64) << np.uint64(32))))
+            filled = np.bincount(own, minlength=len(sizes))
+            order = np.lexsort((key, strength, own))
+            rank = np.arange(len(own)) - (np.cumsum(filled) - filled)[own]
+            kept = order[rank >= (spare - (classes - filled))[own]]  # empty classes are the weakest
+            keys.append(key[kept])
+            owners.append(own[kept])
             # With no more filled classes than differing tokens, the equal classes may all be empty.
-            sparse |= used & (np.bincount(own[first], minlength=len(sizes)) <= most)
+            sparse |= used & (filled <= most)
     for k in np.flatnonzero(sparse):  # then the lowest tokens, of which linked sets share one
         own = tokens[cuts[k]:cuts[k + 1]]
         own = own[:len(own) - -(-percent * len(own) // 100) + 1]
@@ -116,7 +136,7 @@ def _first_of_key(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
 _PACKED = pa.schema([("part", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary())])
 
 
-def _pack_keys(batches, parts: int, words: int, percent: int):
+def _pack_keys(batches, parts: int, words: int, percent: int, common: np.ndarray):
     """Keys packed by part; links found within a batch have part -1."""
 
     def flush(keys, docs):
@@ -134,7 +154,7 @@ def _pack_keys(batches, parts: int, words: int, percent: int):
         ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
         keys, docs, held = [], [], 0
         for first, data, offsets in text_runs(batch.column("text")):
-            owner, key = class_keys(*shingle_sets(data, offsets, words), percent)
+            owner, key = class_keys(*shingle_sets(data, offsets, words), percent, common)
             keys.append(key)
             docs.append(ids[first + owner])
             held += len(key)
@@ -164,11 +184,26 @@ def _distinct_links(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
 
 
+def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """Hashes, ascending, of the shingles that most documents of a sample share."""
+
+    def read(batches):
+        for batch in batches:
+            for _, data, offsets in text_runs(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(data, offsets, words)[0].view(np.int64))], ["token"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(read, "token long").groupBy("token").count().where("count > 2")
+    most = counts.orderBy(F.desc("count"), "token").limit(MOST_COMMON).select("token").toPandas()
+    return np.sort(most["token"].to_numpy(np.int64).view(np.uint64))
+
+
 def candidate_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id`` and ``group`` of the documents that may have links: all links lie within a group."""
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     parts = max(1, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TASK_BYTES)
-    packed = texts.mapInArrow(lambda batches: _pack_keys(batches, parts, words, percent), "part int, keys binary, docs binary")
+    common = common_shingles(texts, words)
+    packed = texts.mapInArrow(lambda batches: _pack_keys(batches, parts, words, percent, common), "part int, keys binary, docs binary")
     task = F.when(F.col("part") < 0, -1 - F.pmod(F.xxhash64("keys"), F.lit(parts))).otherwise(F.col("part").cast("long"))
     links = packed.withColumn("task", task).groupBy("task").applyInPandas(
         lambda group: _match_keys(group, parts), "part long, links binary").groupBy("part").applyInPandas(

@@ -77,6 +77,29 @@ def test_similar_sets_share_a_key():
             assert keys[0] & keys[1]
 
 
+def test_near_copies_link_from_80_percent(spark):
+    words = [f"w{k}" for k in range(104)]  # 100 shingles of five words
+    texts = [words, words[:-18], words[:-21]]  # 82 and 79 of them
+    frame = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts[:2])], "doc_id long, text string")
+    assert [tuple(r) for r in jaccard_join.similar_components(frame).collect()] == [(1, 0)]
+    frame = spark.createDataFrame([(0, " ".join(texts[0])), (1, " ".join(texts[2]))], "doc_id long, text string")
+    assert jaccard_join.similar_components(frame).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_key_whatever_is_common(percent):
+    pick = np.random.default_rng(4)
+    for size in [1, 2, 5, 6, 9, 13, 40, 150, 600]:
+        for _ in range(60):
+            union = pick.permutation(np.unique(pick.integers(0, 1 << 63, size).astype(np.uint64)))
+            dropped = len(union) * (100 - percent) // 100
+            cut = pick.integers(0, dropped + 1)
+            sets = [np.sort(union[cut:]), np.sort(np.append(union[:cut], union[dropped:]))]
+            common = np.sort(pick.choice(union, len(union) // 2, replace=False))
+            keys = [set(jaccard_join.class_keys(s, np.array([0, len(s)]), percent, common)[1].tolist()) for s in sets]
+            assert keys[0] & keys[1]
+
+
 def test_repeated_passages_equal_brute_force(documents, rows):
     seen, expected = {}, {}
     for doc, text in sorted(rows):
