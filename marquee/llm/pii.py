@@ -34,6 +34,25 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[\s:#]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])", re.IGNORECASE)
+_IBAN_LENGTHS = {country: int(length) for length, countries in (line.split(":") for line in """\
+15:NO
+16:BE
+18:DK FI FK FO GL NL SD
+19:MK SI
+20:AT BA EE KZ LT LU MN XK
+21:CH HR LI LV
+22:BG BH CR DE GB GE IE ME RS VA
+23:AE GI IL IQ OM SO TL
+24:AD CZ ES MD PK RO SA SE SK TN VG
+25:LY PT ST
+26:IS TR
+27:BI DJ FR GR IT MC MR SM
+28:AL AZ BY CY DO GT HN HU LB NI PL SV
+29:BR EG PS QA UA
+30:JO KW MU YE
+31:MT SC
+32:LC
+33:RU""".splitlines()) for country in countries.split()}
 _USERINFO = re.compile(r"([^\s/@:]+:[^\s/@]+)@")
 _SECRET = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9_+/=-]{16,})""")
 
@@ -64,6 +83,18 @@ def iban_valid(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def iban_length(item: str) -> int:
+    """How many characters of ``item``, an IBAN and perhaps words after it, are the IBAN; 0 if the check digits are wrong.
+
+    The length that the country prescribes is tried first, then all others that end before a space, the longest first.
+    """
+    ends = [m.start() for m in re.finditer(" |$", item)]
+    accounts = [(end, item[:end].replace(" ", "").upper()) for end in reversed(ends)]
+    prescribed = _IBAN_LENGTHS.get(item[:2].upper())
+    accounts.sort(key=lambda account: len(account[1]) != prescribed)
+    return next((end for end, account in accounts if len(account) >= 15 and iban_valid(account)), 0)
+
+
 def find_personal(text: str) -> Iterator[Span]:
     """All items of a text as (kind index, start, end) in code points, in no fixed order."""
     done = [0] * len(KINDS)  # where the last item looked at ended, per kind
@@ -93,8 +124,8 @@ def find_personal(text: str) -> Iterator[Span]:
             if found := _USERINFO.match(text, last + 1, last + 201):
                 yield 4, *found.span(1)
         elif parser == "iban":
-            if (found := _IBAN.match(text, last + 1)) and iban_valid(found.group(1).replace(" ", "").upper()):
-                yield 4, *found.span(1)
+            if (found := _IBAN.match(text, last + 1)) and (size := iban_length(found.group(1))):
+                yield 4, found.start(1), found.start(1) + size
         elif (found := _SECRET.match(text, last + 1)) and found.start(1) >= done[5]:
             done[5] = found.end(1)
             if re.search("[0-9]", found.group(1)):

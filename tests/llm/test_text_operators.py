@@ -175,6 +175,14 @@ def test_personal_data_is_masked(spark):
     assert masked == {1: "mail [EMAIL], IBAN [ACCOUNT]; token = \"[SECRET]\" at http://[ACCOUNT]@host/", 2: "nothing here", 3: None}
 
 
+@pytest.mark.parametrize("account", ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("after", ["", " at Commerzbank", " or by card", " 12 a b c d e f g h", "\nthen", ", then"])
+def test_accounts_end_before_the_next_word(account, after):
+    # Published sample numbers, not real accounts.
+    text = f"IBAN {account}{after}"
+    assert [s for s in pii.find_personal(text) if s[0] == 4] == [(4, 5, 5 + len(account))]
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 20)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
