@@ -121,7 +121,7 @@ def find_personal(text: str) -> Iterator[Span]:
                 if 9 <= sum(map(str.isdigit, found.group())) <= 15:
                     yield 3, start, found.end()
         elif parser == "scheme":
-            if found := _USERINFO.match(text, last + 1, last + 201):
+            if found := _USERINFO.match(text, last + 1):
                 yield 4, *found.span(1)
         elif parser == "iban":
             if (found := _IBAN.match(text, last + 1)) and (size := iban_length(found.group(1))):

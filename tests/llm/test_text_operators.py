@@ -183,6 +183,11 @@ def test_accounts_end_before_the_next_word(account, after):
     assert [s for s in pii.find_personal(text) if s[0] == 4] == [(4, 5, 5 + len(account))]
 
 
+def test_long_passwords_in_urls_are_found():
+    login = "me:" + "k3y" * 200  # an invented password
+    assert (4, 8, 8 + len(login)) in set(pii.find_personal(f"https://{login}@host/"))
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 20)
     monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
