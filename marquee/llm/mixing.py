@@ -115,17 +115,39 @@ def mix_sources(documents: DataFrame, weight: Column | None = None, seed: int =
             .select("doc_id", "d.source", "size", "source_size", "target", taken.cast("long").alias("taken")))
 
 
+def _count_shared(documents: DataFrame, mixed: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` with ``size`` and ``taken``, for rows without an id of their own.
+
+    Rows with the same id, source and size may swap their counts, so both sides are numbered and matched by number.
+    """
+    same = Window.partitionBy("doc_id", "source", "size")
+    of = lambda rows: rows.alias("r").join(ids.alias("i"), F.expr("r.doc_id <=> i.doc_id"), "left_semi")
+    rows = (of(documents).withColumn("size", count_words(F.col("text")))
+            .withColumn("number", F.row_number().over(same.orderBy(F.xxhash64("text")))))
+    counts = of(mixed).withColumn("number", F.row_number().over(same.orderBy("taken"))).where("taken > 0")
+    match = " AND ".join(f"d.{c} <=> c.{c}" for c in ("doc_id", "source", "size", "number"))
+    return rows.alias("d").join(counts.alias("c"), F.expr(match)).select(
+        *(F.col(f"d.`{c}`") for c in documents.columns), "d.size", "c.taken")
+
+
 def take_words(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     """The mix itself: each document as often as taken, the last time cut after the words taken.
 
     ``mixed`` is the result of ``mix_sources`` over the same rows; documents of which nothing is
-    taken do not appear. An id must name one document. All columns of ``documents`` are kept.
+    taken do not appear. All columns of ``documents`` are kept.
     """
-    counts = joinable(stored(mixed.where("taken > 0").select("doc_id", "size", "taken")))
+    mixed = stored(mixed.select("doc_id", "source", "size", "taken"))
+    shared = stored(mixed.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
+    alone = mixed.where("taken > 0 AND doc_id IS NOT NULL").select("doc_id", "size", "taken")
+    if shared.isEmpty():
+        counted = documents.join(joinable(alone), "doc_id")
+    else:
+        counted = documents.join(joinable(stored(alone.join(shared, "doc_id", "left_anti"))), "doc_id").select(
+            *documents.columns, "size", "taken").union(_count_shared(documents, mixed, joinable(shared)))
     repeats = F.expr("sequence(1, cast(ceil(taken / size) AS int))")
     left = F.col("taken") - (F.col("repeat") - 1) * F.col("size")
     chunks = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
     text = F.when(left >= F.col("size"), F.col("text")).otherwise(
         F.array_join(F.slice(chunks, F.lit(1), left.cast("int")), ""))
-    return (documents.join(counts, "doc_id").withColumn("repeat", F.explode(repeats)).withColumn("text", text)
+    return (counted.withColumn("repeat", F.explode(repeats)).withColumn("text", text)
             .select(documents.columns))

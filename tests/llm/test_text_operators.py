@@ -215,6 +215,16 @@ def test_mix_meets_targets(documents, rows):
     assert text.agg(F.sum(mixing.count_words(F.col("text")))).first()[0] == mixed["taken"].sum()
 
 
+def test_mix_takes_rows_without_an_id_of_their_own(spark):
+    pick = random.Random(8)
+    rows = [(None if k % 5 == 0 else k // 2, f"s{k % 3}", f"r{k} " + "word " * pick.randint(5, 60)) for k in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mix_sources(frame)
+    words = F.sum(mixing.count_words(F.col("text"))).alias("n")
+    found = {tuple(r) for r in mixing.take_words(frame, mixed).groupBy("doc_id", "source").agg(words).collect()}
+    assert found == {tuple(r) for r in mixed.where("taken > 0").groupBy("doc_id", "source").agg(F.sum("taken")).collect()}
+
+
 def test_only_maximal_conversations_stay(spark):
     # Invented chat turns.
     said = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "<|im_end|>")]
