@@ -6,8 +6,12 @@ overlap so that every string of ``length`` bytes lies in exactly one. The distin
 dictionary that keeps the first document of each: later documents that repeat a whole phrase are
 settled at once. The rest is dealt to tasks by that smallest hash, which equal strings share.
 There the suffixes of all phrases are sorted by (a hash of) their first ``length`` bytes and then by
-document, which puts each string's earliest document first; all others hold a repeat. A task holds about 1 MB of text,
-however large the corpus, and copies meet once per batch and not once per document.
+document, which puts each string's earliest document first; all others hold a repeat. Copies meet once per batch and
+not once per document.
+
+Where a common passage meets each document's own text, very many different phrases share one smallest hash. A sample
+shows such hashes, and their phrases are dealt as single strings, each by a hash of the whole string. So a task
+holds about 1 MB of text, however large the corpus.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ LENGTH = 50
 TRIGGER = 12
 RUN_BYTES = 3 << 20
 TASK_BYTES = 1 << 20
+SAMPLED = 16  # one in so many texts shows which smallest hashes are common
 BROADCAST_BYTES = 64 << 20
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -65,22 +70,57 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.repeat((starts - ends + sizes).astype(np.int32), sizes) + np.arange(sizes.sum(), dtype=np.int32)]
 
 
-def _cut(batches, parts: int, length: int):
-    """Phrases packed by part; spans that a document of the same run repeats have part -1."""
+def _held_earlier(content: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same content."""
+    order = np.lexsort((docs, content))
+    new = np.append(True, content[order][1:] != content[order][:-1])
+    earliest = np.empty(len(docs), np.int64)
+    earliest[order] = docs[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
+    return docs > earliest
+
+
+def common_triggers(texts: DataFrame, length: int, most_bytes: int) -> np.ndarray:
+    """Smallest hashes whose different phrases have more than about ``most_bytes`` in all texts, judged by a sample."""
+
+    def measure(batches):
+        for batch in batches:
+            for _, data, offsets in text_runs(batch.column("text"), RUN_BYTES):
+                _, starts, ends, trigger = phrases(data, offsets, length)
+                if len(starts):
+                    one = np.unique(span_hashes(rolling_sums(data), starts, ends), return_index=True)[1]
+                    found, place = np.unique(trigger[one], return_inverse=True)
+                    size = np.bincount(place, (ends - starts)[one]).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(size)], ["trigger", "size"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(SAMPLED)) == 0).select("text")
+    sizes = sample.mapInArrow(measure, "trigger long, size long").groupBy("trigger").agg(F.sum("size").alias("size"))
+    found = sizes.where(F.col("size") * SAMPLED > most_bytes).select("trigger").toPandas()
+    return found["trigger"].to_numpy(np.int64).view(np.uint64)
+
+
+def _cut(batches, parts: int, length: int, common: np.ndarray):
+    """Phrases packed by part; spans that a document of the same run repeats have part -1.
+
+    Phrases whose smallest hash is in ``common`` are cut into their strings of ``length`` bytes.
+    """
     for batch in batches:
         ids = batch.column("doc_id").cast(pa.int64()).fill_null(_LAST_ID).to_numpy()
         for first, data, offsets in text_runs(batch.column("text"), RUN_BYTES):
             text, starts, ends, trigger = phrases(data, offsets, length)
             if not len(text):
                 continue
-            docs, places = ids[first + text], starts - offsets[text]
-            content = span_hashes(rolling_sums(data), starts, ends)
-            order = np.lexsort((docs, content))
-            new = np.append(True, content[order][1:] != content[order][:-1])
-            earliest = np.empty(len(docs), np.int64)
-            earliest[order] = docs[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
-            later = docs > earliest
+            sums = rolling_sums(data)
+            later = _held_earlier(span_hashes(sums, starts, ends), ids[first + text])
             part = np.where(later, -1, (trigger % np.uint64(parts)).astype(np.int64))
+            split = np.isin(trigger, common) & ~later
+            if split.any():
+                count = (ends - starts)[split] - length + 1
+                begin = np.repeat(starts[split] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                owner, string = np.repeat(text[split], count), span_hashes(sums, begin, begin + length)
+                dealt = np.where(_held_earlier(string, ids[first + owner]), -1, (mix(string) % np.uint64(parts)).astype(np.int64))
+                text, starts, ends, part = (np.append(whole[~split], single) for whole, single in (
+                    (text, owner), (starts, begin), (ends, begin + length), (part, dealt)))
+            docs, places = ids[first + text], starts - offsets[text]
             order = np.lexsort((places, docs, part))
             part, docs, places, sizes = part[order], docs[order], places[order], (ends - starts)[order]
             cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
@@ -165,7 +205,8 @@ def repeated_runs(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = documents.select("doc_id", "text")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, total // TASK_BYTES)
-    cut = texts.mapInArrow(lambda batches: _cut(batches, parts, length), _EXCHANGE_SQL)
+    common = common_triggers(texts, length, TASK_BYTES)
+    cut = texts.mapInArrow(lambda batches: _cut(batches, parts, length, common), _EXCHANGE_SQL)
     # Settled spans need no meeting, so they are spread.
     dealt = cut.withColumn("task", F.when(F.col("part") < 0, -1 - F.pmod(F.xxhash64("docs"), F.lit(parts)))
                            .otherwise(F.col("part").cast("long")))

@@ -7,11 +7,21 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
 from marquee.llm import (chat, jaccard_join, language, mixing, pieces, pii, quality_classifier, quality_rules, queries,
                          repeated_text, vector_search)
 
+
+class Largest(AccumulatorParam):
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, one, other):
+        return max(one, other)
+
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "A b", "é" * 60, "word " * 3000, "x" * 5000, "1.2.3.4", "日本語 テキスト"]
 
@@ -114,6 +124,29 @@ def test_repeated_passages_equal_brute_force(documents, rows):
     assert found == expected
 
 
+def test_passages_after_different_texts_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "TASK_BYTES", 20_000)
+    pick = random.Random(6)
+    footer = "".join(pick.choices("abcdefgh ", k=200))
+    texts = ["".join(pick.choices("ijklmnop ", k=60)) + footer for _ in range(3000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4).cache()
+    settle, held = repeated_text._settle, spark.sparkContext.accumulator(0, Largest())
+
+    def measured(group, length):
+        held.add(int(group["raw"].sum()))
+        return settle(group, length)
+
+    monkeypatch.setattr(repeated_text, "_settle", measured)
+    runs = {r.doc_id: np.frombuffer(r.runs, np.int32).tolist() for r in repeated_text.repeated_runs(frame).collect()}
+    seen, expected = {}, {}
+    for doc, text in enumerate(texts):
+        hits = [k for k in range(len(text) - 49) if seen.setdefault(text[k:k + 50], doc) < doc]
+        if hits:
+            expected[doc] = [hits[0], len(text)]
+    assert runs == expected
+    assert 0 < held.value < 100_000  # the phrases at the edge have 200,000 bytes and more
+
+
 def test_quality_measures_equal_brute_force(documents, rows):
     found = {r.doc_id: r for r in quality_rules.judge_quality(documents).collect()}
     for doc, text in rows:
