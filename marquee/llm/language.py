@@ -33,15 +33,15 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Count n-grams per language over ``documents`` (text, lang).
+    """Count n-grams per language over ``documents`` (doc_id, text, lang).
 
     Of a language with more texts, a share chosen by hash is read, about ``per_language``
-    texts. Rows with a null text or lang are left out. The counts come to the driver: one
+    texts; copies under other ids are chosen one by one. Rows with a null text or lang are left out. The counts come to the driver: one
     table of 2**15 numbers per language, whatever the number of texts.
     """
-    known = documents.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    known = documents.select("doc_id", "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     share = F.broadcast(known.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share")))
-    picked = (known.join(share, "lang").where(F.abs(F.xxhash64("text") % 1_000_000) < F.col("share") * 1_000_000)
+    picked = (known.join(share, "lang").where(F.abs(F.xxhash64("doc_id", "text") % 1_000_000) < F.col("share") * 1_000_000)
               .select("text", "lang"))
 
     def count(batches):

@@ -286,6 +286,15 @@ def test_models_hold_on_held_out_documents(spark):
     assert (found["quality"] == found["predicted"]).mean() > 0.95
 
 
+def test_language_sample_is_bounded_for_copies(spark):
+    text = "the same text again and again"
+    copies = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"), F.lit("en").alias("lang"))
+    model = language.fit_languages(copies, per_language=100)
+    assert model.languages == ["en"]
+    grams = 0.5 / model.chances.min() - 0.5 * len(model.chances)  # unseen buckets count as a half
+    assert 50 < grams / (len(text) - language.GRAM + 1) < 200
+
+
 def test_odd_and_empty_tables(spark, documents):
     model = quality_classifier.train([])
     assert {round(r.score, 6) for r in quality_classifier.score_quality(documents, model).collect()
