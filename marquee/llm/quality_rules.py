@@ -22,6 +22,9 @@ der die und den von zu das mit sich des auf ist im dem nicht ein eine als auch f
 el los las y una se del con no su al lo como más o pero sus""".split()
 
 
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+
+
 @dataclass(frozen=True)
 class Rule:
     """Good texts have ``least <= measure <= most``; a null bound does not bind."""
@@ -74,11 +77,14 @@ def measure_text(documents: DataFrame) -> DataFrame:
     """Counts over each whole ``text``: one row per document with ``doc_id`` and the counts.
 
     Words are runs of anything but spaces, tabs and line ends; null and empty texts have zero of all.
+    Where a column ``lang`` names a language without stop words here, ``n_stop_words`` is null.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
-    frame = documents.select("doc_id", text.alias("text")).select(
-        "doc_id", "text", F.array_remove(F.split(F.regexp_replace("text", LINE_SPACE, " "), " "), "").alias("words"),
+    lang = F.lower(F.regexp_extract("lang", "^[A-Za-z]*", 0)) if "lang" in documents.columns else F.lit(None)
+    listed = F.coalesce(lang.isin(*STOP_WORD_LANGUAGES, ""), F.lit(True))
+    frame = documents.select("doc_id", text.alias("text"), listed.alias("listed")).select(
+        "doc_id", "text", "listed", F.array_remove(F.split(F.regexp_replace("text", LINE_SPACE, " "), " "), "").alias("words"),
         lines.alias("lines"))
     frame = _repeated_words(frame)
     stops = F.filter("words", lambda w: w.isin(STOP_WORDS + [word.capitalize() for word in STOP_WORDS]))
@@ -89,13 +95,13 @@ def measure_text(documents: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", F.size("lines").cast("long").alias("n_lines"),
         F.size(F.filter("lines", lambda line: line.rlike(r"(\.\.\.|…)\s*$"))).cast("long").alias("n_ellipsis_lines"),
-        F.size(stops).cast("long").alias("n_stop_words"))
+        F.when(F.col("listed"), F.size(stops).cast("long")).alias("n_stop_words"))
 
 
 def judge_quality(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """``measure_text`` with ``failed``, the names of the rules each text breaks, and ``kept``, whether it breaks none.
 
-    A measure that cannot be taken (no words or lines) breaks nothing but the rule on words.
+    A measure that cannot be taken (no words or lines, no stop words for the language) breaks nothing but the rule on words.
     """
     counts = measure_text(documents)
     broken = []

@@ -159,6 +159,14 @@ def test_quality_measures_equal_brute_force(documents, rows):
             len(words), sum(map(len, words)), len(repeated), len(lines) - len(set(lines)))
 
 
+def test_languages_without_stop_words_are_kept(spark):
+    text = " ".join(f"слово{chr(1072 + k)}" for k in range(30))
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, None), (4, text, "de-AT")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.failed for r in quality_rules.judge_quality(frame).collect()}
+    assert found == {1: [], 2: ["stop_word_ratio"], 3: ["stop_word_ratio"], 4: ["stop_word_ratio"]}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(documents, rows):
     from sentencepiece import SentencePieceProcessor
 
