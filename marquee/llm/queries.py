@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import pieces as P
+from marquee.llm.alignment import TokenizerPair, align_tokens
 from marquee.llm.chat import render_chats
 from marquee.llm.jaccard_join import join_similar
 from marquee.llm.language import fit_languages, identify_language
 from marquee.llm.mixing import mix_sources
+from marquee.llm.packing import default_tokenizer, pack_documents
 from marquee.llm.pii import KINDS, add_personal_spans
 from marquee.llm.quality_classifier import fit_quality, score_quality
 from marquee.llm.quality_rules import judge_quality
@@ -105,3 +107,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one holds."""
     return remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer match in each document."""
+    aligned = align_tokens(_table(spark, folder, "documents"), TokenizerPair.load(), digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids in training windows of 4096, each beside related ones."""
+    return pack_documents(_table(spark, folder, "documents"), default_tokenizer())
