@@ -11,6 +11,7 @@ partition needs padding.
 from __future__ import annotations
 
 import os
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -47,23 +48,29 @@ class WordTokenizer:
     def __init__(self, contents: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
+        from tokenizers.normalizers import Sequence
 
         self.tokenizer = Tokenizer.from_str(contents)
+        self.bare = Tokenizer.from_str(contents)  # for lower-case ASCII, which needs no normalising
+        self.bare.normalizer = Sequence([])
         self.separator, = self.tokenizer.encode("0", add_special_tokens=False).ids
-        self.words = WordTable(self._encode, limit=300_000)
+        self.words = WordTable(self._encode, limit=600_000)
 
     def _encode(self, words: list[str]) -> list:
         """Ids of each word. Many words are read at once, with a zero between them; those that hold one stay alone."""
-        plain = [k for k, word in enumerate(words) if "0" not in word]
-        others = [k for k, word in enumerate(words) if "0" in word]
-        texts = [" 0 ".join([words[k] for k in plain[i:i + WORDS_PER_TEXT]]) + " 0" for i in range(0, len(plain), WORDS_PER_TEXT)]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.fromiter((i for e in found for i in e), np.int32, sum(map(len, found)))
+        kinds: tuple[list[int], ...] = ([], [], [])
+        for k, word in enumerate(words):
+            kinds[2 if "0" in word else 0 if word.isascii() and word == word.lower() else 1].append(k)
+        found = []
+        for kind, tokenizer in zip(kinds, (self.bare, self.tokenizer)):
+            texts = [" 0 ".join([words[k] for k in kind[i:i + WORDS_PER_TEXT]]) + " 0" for i in range(0, len(kind), WORDS_PER_TEXT)]
+            found += [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.int32, sum(map(len, found)))
         ends = np.flatnonzero(ids == self.separator)
-        alone = [e.ids for e in self.tokenizer.encode_batch_fast([words[k] for k in others], add_special_tokens=False)]
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast([words[k] for k in kinds[2]], add_special_tokens=False)]
         sizes = np.concatenate([np.diff(ends, prepend=-1) - 1, np.array([len(e) for e in alone], np.int64)])
         flat = np.concatenate([ids[ids != self.separator], *[np.array(e, np.int32) for e in alone]])
-        place = np.argsort(plain + others)
+        place = np.argsort(kinds[0] + kinds[1] + kinds[2])
         return [(flat[positions((np.cumsum(sizes) - sizes)[place], sizes[place])], sizes[place])]
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
