@@ -19,6 +19,7 @@ from marquee import schemas
 from marquee.functions import text as tx
 from marquee.operators import normalize as N
 from marquee.sources.landing import Landing
+from marquee.sources.tables import KeyedTable
 
 # Targets a model can be trained for.
 TARGETS = ("revenue", "popularity", "vote_average")
@@ -31,6 +32,9 @@ RELEASED_AFTER = dt.date(2000, 1, 1)
 
 TOP_IN_PRODUCTION = 10
 
+# Tables that a refreshed catalog keeps in buckets, with their keys.
+KEYED_WHEN_REFRESHED = {"movies": "movie_id", "people": "person_id"}
+
 
 @dataclass
 class Catalog:
@@ -65,7 +69,14 @@ class Catalog:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Catalog":
         """Catalog stored as one Parquet table per folder under ``path``."""
-        return cls(**{f.name: spark.read.parquet(f"{path}/{f.name}") for f in fields(cls)})
+        def table(name: str) -> DataFrame:
+            if name in KEYED_WHEN_REFRESHED:
+                keyed = KeyedTable(spark, f"{path}/{name}", schemas.CATALOG_TABLES[name][0], KEYED_WHEN_REFRESHED[name])
+                if keyed.stored():
+                    return keyed.read()
+            return spark.read.parquet(f"{path}/{name}")
+
+        return cls(**{f.name: table(f.name) for f in fields(cls)})
 
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}

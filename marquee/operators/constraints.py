@@ -33,11 +33,6 @@ def duplicate_names(dim: DataFrame, table: str, key: str, name: str) -> DataFram
     return _rows(dup, table, "duplicate_name", F.col(name))
 
 
-def null_keys(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    cond = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    return _rows(df.where(cond), table, "null_key", F.concat_ws(":", *[F.col(k).cast("string") for k in keys]))
-
-
 def orphans(links: DataFrame, table: str, parent: DataFrame, key: str) -> DataFrame:
     """Link rows whose ``key`` has no parent row (key_value 'movie_id:other_id')."""
     missing = links.join(parent.select(key), key, "left_anti")

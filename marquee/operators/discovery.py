@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schemas import DISCOVER_BODY
+from marquee.sources.payloads import is_object
 
 DEFAULT_FIRST_DAY = dt.date(2026, 1, 1)
 DEFAULT_LAST_DAY = dt.date(2036, 12, 31)
@@ -30,7 +31,7 @@ def _listed(pages: DataFrame) -> DataFrame:
     The parse and explode run first and the de-duplication works on the
     narrow (request_id, position) rows, so page bodies never cross a shuffle.
     """
-    parsed = pages.select("request_id", "start_date", "end_date", "country", "page",
+    parsed = pages.where(is_object(F.col("body"))).select("request_id", "start_date", "end_date", "country", "page",
                           F.from_json("body", DISCOVER_BODY).getField("results").alias("results"))
     entries = (parsed.where(F.col("results").isNotNull())
                .select("request_id", "start_date", "end_date", "country", "page",
@@ -82,12 +83,17 @@ def approx_discovered_count(pages: DataFrame, first_day: dt.date = dt.date(2000,
         F.approx_count_distinct("movie_id", rsd).alias("approx_ids"))
 
 
-def month_windows(first_year: int, last_year: int) -> list[tuple[dt.date, dt.date]]:
-    """First and last day of each month of the years, in order."""
-    out = []
-    for year in range(first_year, last_year + 1):
-        for month in range(1, 13):
-            start = dt.date(year, month, 1)
-            nxt = dt.date(year + (month == 12), month % 12 + 1, 1)
-            out.append((start, nxt - dt.timedelta(days=1)))
-    return out
+def month_windows(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """(start_date, end_date) of each month of the years: the windows that discovery crawls."""
+    days = F.sequence(F.lit(dt.date(first_year, 1, 1)), F.lit(dt.date(last_year, 12, 1)), F.expr("INTERVAL 1 MONTH"))
+    return spark.range(1).select(F.explode(days).alias("start_date")).withColumn("end_date", F.last_day("start_date"))
+
+
+def window_coverage(pages: DataFrame, first_year: int = DEFAULT_FIRST_DAY.year, last_year: int = DEFAULT_LAST_DAY.year) -> DataFrame:
+    """Per month window: usable pages landed, pages the latest one announced (null if none landed), and whether all are there."""
+    usable = pages.where(F.col("country").isNull() & is_object(F.col("body"))).select(
+        "start_date", "end_date", "page", F.struct("fetched_at", "request_id", F.get_json_object("body", "$.total_pages").cast("int").alias("n")).alias("said"))
+    landed = usable.groupBy("start_date", "end_date").agg(F.collect_set("page").alias("pages"), F.max("said").getField("n").alias("announced"))
+    return (month_windows(pages.sparkSession, first_year, last_year).join(landed, ["start_date", "end_date"], "left")
+            .select("start_date", "end_date", F.coalesce(F.size("pages"), F.lit(0)).alias("landed"), "announced",
+                    F.coalesce(F.size(F.filter("pages", lambda p: p <= F.col("announced"))) >= F.col("announced"), F.lit(False)).alias("complete")))

@@ -45,3 +45,9 @@ def keyed_update(stored: DataFrame, updates: DataFrame, key: str, columns: Seque
     out = [F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
            for c in stored.columns]
     return joined.select(*out)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows of ``after`` that differ in any column from the row of ``before`` with the same key."""
+    old = before.select(key, F.struct(*before.columns).alias("_before"))
+    return after.join(old, key).where(~F.struct(*before.columns).eqNullSafe(F.col("_before"))).select(*before.columns)

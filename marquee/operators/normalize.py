@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from marquee import schemas
 from marquee.functions.dates import strict_date
 from marquee.operators.latest import latest_by_key
-from marquee.sources.payloads import valid_responses
+from marquee.sources.payloads import is_object, valid_responses
 
 
 def _ids(entries: Column) -> Column:
@@ -191,8 +191,9 @@ def genre_list(genre_responses: DataFrame) -> DataFrame:
     aggregate; within it, the first entry of a repeated id wins.
     """
     parsed = genre_responses.select(
-        "fetched_at", "request_id", F.from_json("body", schemas.GENRE_LIST_BODY).getField("genres").alias("genres"))
-    latest = (parsed.where(F.col("genres").isNotNull())
+        "fetched_at", "request_id", is_object(F.col("body")).alias("usable"),
+        F.from_json("body", schemas.GENRE_LIST_BODY).getField("genres").alias("genres"))
+    latest = (parsed.where(F.col("genres").isNotNull() & F.col("usable"))
               .agg(F.max(F.struct("fetched_at", "request_id", "genres")).alias("w")))
     entries = (latest.select(F.posexplode("w.genres").alias("pos", "g"))
                .where(F.col("g.id").isNotNull()))

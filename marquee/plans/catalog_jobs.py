@@ -10,8 +10,8 @@ The stored catalog is a folder with one Parquet table per catalog table.
   so no anti-join sees its own output, and ``movies`` is appended last: a
   rerun after a crash re-derives the missing links of movies that are not
   stored yet, and a complete rerun adds nothing.
-* :func:`catalog_refresh` applies keyed updates and writes a new catalog
-  version, never over the tables it reads.
+* :func:`catalog_refresh` applies keyed updates to a copy of the catalog and
+  writes only the parts of it that change, never over the files it reads.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from marquee.operators import merge as M
 from marquee.operators import normalize as N
 from marquee.sources import snapshots as S
 from marquee.sources.landing import Landing
-from marquee.sources.tables import read_if_stored
+from marquee.sources.tables import KeyedTable, read_if_stored
 
 # Tables written by the ingest, in append order: dimensions, links, movies last.
 INGEST_ORDER = ["genres", "people", "productions", "keywords",
@@ -87,9 +87,9 @@ def bootstrap_load(landing: Landing, catalog_path: str) -> C.Catalog:
 
 # ---------------------------------------------------------------- ingest
 
-def discovered_years(landing: Landing, first_year: int, last_year: int) -> DataFrame:
+def discovered_years(pages: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """(movie_id, year) with the first year whose windows list the id."""
-    listed = D.discover_ids(landing.discover_pages, dt.date(first_year, 1, 1), dt.date(last_year, 12, 31))
+    listed = D.discover_ids(pages, dt.date(first_year, 1, 1), dt.date(last_year, 12, 31))
     return listed.groupBy("movie_id").agg(F.min(F.year("start_date")).alias("year"))
 
 
@@ -117,7 +117,7 @@ def incremental_ingest(landing: Landing, catalog_path: str, staging_path: str,
         staged[name] = spark.read.parquet(f"{staging_path}/{name}")
         return staged[name]
 
-    found = discovered_years(landing, first_year, last_year).join(
+    found = discovered_years(landing.discover_pages, first_year, last_year).join(
         stored.movies.select("movie_id"), "movie_id", "left_anti")
     current = N.current_movies(landing.movie_responses.join(found.select("movie_id"), "movie_id", "left_semi"))
     admitted = stage("admitted", current.where(F.coalesce("m.budget", F.lit(0.0)) > C.MIN_BUDGET).join(found, "movie_id"))
@@ -210,13 +210,42 @@ def refreshed_tables(landing: Landing, stored: C.Catalog, add_genres: bool = Tru
     return out
 
 
-def catalog_refresh(landing: Landing, catalog_path: str, new_path: str, **switches) -> C.Catalog:
-    """Write the refreshed catalog to ``new_path``; the input catalog is left as it was."""
-    stored = C.Catalog.read(landing.spark, catalog_path)
-    tables = refreshed_tables(landing, stored, **switches)
-    for name in [n for n in schemas.CATALOG_TABLES if n != "movies"] + ["movies"]:
-        _typed(tables[name], name).write.mode("overwrite").parquet(f"{new_path}/{name}")
-    return C.Catalog.read(landing.spark, new_path)
+def catalog_refresh(landing: Landing, catalog_path: str, new_path: str, buckets: int = 16, **switches) -> C.Catalog:
+    """Keep a refreshed copy of the catalog at ``new_path``; the input catalog is left as it was.
+
+    The first refresh copies all tables. Movies and people are dealt to ``buckets`` by key, and a refresh rewrites only
+    the buckets in which a row changed. Rows that the input has gained since the last refresh are added.
+    """
+    spark = landing.spark
+
+    def staged(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{new_path}/_staged/{name}")
+        return spark.read.parquet(f"{new_path}/_staged/{name}")
+
+    def add_missing(name: str, rows: DataFrame) -> None:
+        keys = schemas.CATALOG_TABLES[name][1]
+        if name in keyed:
+            new = staged(name, rows.join(keyed[name].read().select(*keys), keys, "left_anti"))
+            keyed[name].replace(new, new)
+            return
+        known = read_if_stored(spark, f"{new_path}/{name}")
+        rows = rows if known is None else staged(name, rows.join(known.select(*keys), keys, "left_anti"))
+        _typed(rows, name).write.mode("append").parquet(f"{new_path}/{name}")
+
+    keyed = {name: KeyedTable(spark, f"{new_path}/{name}", schemas.CATALOG_TABLES[name][0], key, buckets)
+             for name, key in C.KEYED_WHEN_REFRESHED.items()}
+    for name, rows in C.Catalog.read(spark, catalog_path).tables().items():
+        add_missing(name, rows)
+    stored = C.Catalog.read(spark, new_path)
+    refreshed = refreshed_tables(landing, stored, **switches)
+    changes = {}  # all worked out before the first is written: people depend on the movies as stored
+    for name, key in C.KEYED_WHEN_REFRESHED.items():
+        if refreshed[name] is not getattr(stored, name):
+            changes[name] = staged(f"changed_{name}", M.changed_rows(getattr(stored, name), refreshed[name], key))
+    add_missing("genres", refreshed["genres"])
+    for name in reversed(changes):
+        keyed[name].replace(changes[name], changes[name])
+    return C.Catalog.read(spark, new_path)
 
 
 def build_catalog(landing: Landing, root: str) -> C.Catalog:

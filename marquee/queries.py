@@ -29,6 +29,7 @@ from marquee.plans import export_load as EL
 from marquee.plans import exports as EX
 from marquee.plans import prediction as PR
 from marquee.session import new_run_dir, work_dir
+from marquee.streaming import ingest as SI
 from marquee.streaming import jobs as SJ
 from marquee.sources import jdbc as JD
 from marquee.sources import payloads as P
@@ -572,13 +573,14 @@ def stream_discovered_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def resumable_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bootstrap, then ingest from the landing streams; returns the movies the ingest added."""
-    landing = _landing(spark, folder)
     root = new_run_dir(spark, "stream-ingest")
-    stored = CJ.bootstrap_load(landing, f"{root}/catalog").movies.select("movie_id")
-    stored.write.parquet(f"{root}/bootstrap_ids")
-    SJ.resumable_ingest(spark, folder, folder, f"{root}/catalog", f"{root}/work")
-    before = spark.read.parquet(f"{root}/bootstrap_ids")
-    return C.Catalog.read(spark, f"{root}/catalog").movies.join(before, "movie_id", "left_anti")
+    stored = CJ.bootstrap_load(_landing(spark, folder), f"{root}/catalog").movies.select("movie_id")
+    return SI.resumable_ingest(spark, folder, f"{root}/catalog", f"{root}/work").movies.join(stored, "movie_id", "left_anti")
+
+
+def window_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which monthly discovery windows have all their pages, so that the next crawl can ask for the others."""
+    return D.window_coverage(_landing(spark, folder).discover_pages)
 
 
 def sql_scan(spark: SparkSession, folder: str) -> DataFrame:

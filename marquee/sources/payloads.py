@@ -25,10 +25,10 @@ def body_id(body: Column) -> Column:
     The body is parsed as the only element of an array: text after the object, or a
     second object, then does not parse or gives another element.
     """
-    return F.when(_is_object(body), F.from_json(body, ID_ONLY).getField("id"))
+    return F.when(is_object(body), F.from_json(body, ID_ONLY).getField("id"))
 
 
-def _is_object(body: Column) -> Column:
+def is_object(body: Column) -> Column:
     """Whether a body is one complete JSON object."""
     whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(ID_ONLY))
     return F.coalesce((F.size(whole) == 1) & body.rlike(r"^\s*\{"), F.lit(False))
@@ -36,7 +36,7 @@ def _is_object(body: Column) -> Column:
 
 def reject_reason(body: Column) -> Column:
     """Why a body is unusable: ``unparseable`` or ``no_id``; NULL when usable."""
-    return (F.when(~_is_object(body), F.lit("unparseable"))
+    return (F.when(~is_object(body), F.lit("unparseable"))
             .when(body_id(body).isNull(), F.lit("no_id")))
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs: current movie table, discovered ids, resumable ingest."""
+"""Streaming jobs that keep one table: current movies, discovered ids."""
 
 from __future__ import annotations
 
@@ -11,9 +11,7 @@ from marquee import schemas
 from marquee.operators import discovery as D
 from marquee.operators import normalize as N
 from marquee.operators.latest import latest_by_key
-from marquee.plans import catalog_jobs as CJ
-from marquee.sources.landing import DETAIL_SUBJECTS, Landing
-from marquee.sources.payloads import reject_reason, valid_responses
+from marquee.sources.payloads import is_object, reject_reason, valid_responses
 from marquee.streaming import landed_stream
 
 
@@ -83,7 +81,7 @@ def accumulate_discovered(spark: SparkSession, landing_dir: str, out_path: str,
     """
     pages = landed_stream(spark, landing_dir, "discover_pages", files_per_batch)
     scoped = pages.where((F.col("start_date") >= F.lit(first_day)) & (F.col("end_date") <= F.lit(last_day))
-                         & F.col("country").isNull())
+                         & F.col("country").isNull() & is_object(F.col("body")))
     entries = (scoped.select("start_date", F.from_json("body", schemas.DISCOVER_BODY).getField("results").alias("r"))
                .select(F.year("start_date").alias("year"), F.explode("r.id").alias("movie_id"))
                .where(F.col("movie_id").isNotNull())
@@ -92,48 +90,3 @@ def accumulate_discovered(spark: SparkSession, landing_dir: str, out_path: str,
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_path))
     query.awaitTermination()
     return spark.read.parquet(out_path)
-
-
-# ---------------------------------------------------------------- resumable ingest
-
-INGEST_SOURCES = ["discover_pages", "genre_responses", *DETAIL_SUBJECTS]
-
-
-def mirror_landing(spark: SparkSession, landing_dir: str, bronze_dir: str, checkpoint_dir: str,
-                   files_per_batch: int = 16) -> None:
-    """Copy newly landed files of every ingest source into the bronze tables.
-
-    File sinks commit each micro-batch exactly once against the checkpoint,
-    so a stopped copy resumes without losing or repeating rows.
-    """
-    for table in INGEST_SOURCES:
-        query = (landed_stream(spark, landing_dir, table, files_per_batch).writeStream.format("parquet")
-                 .outputMode("append").option("checkpointLocation", f"{checkpoint_dir}/{table}")
-                 .trigger(availableNow=True).start(f"{bronze_dir}/{table}"))
-        query.awaitTermination()
-
-
-class BronzeLanding(Landing):
-    """The bronze copies of landed tables, with the static exports beside them."""
-
-    def __init__(self, spark: SparkSession, bronze_dir: str, exports_dir: str):
-        super().__init__(spark, bronze_dir)
-        object.__setattr__(self, "exports_dir", exports_dir)
-
-    def table(self, name: str) -> DataFrame:
-        if name in INGEST_SOURCES:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        return self.spark.read.parquet(f"{self.exports_dir}/{name}.parquet")
-
-
-def resumable_ingest(spark: SparkSession, landing_dir: str, exports_dir: str, catalog_path: str,
-                     work: str, files_per_batch: int = 16) -> dict[str, DataFrame]:
-    """Drain the landing streams into bronze, then ingest what has landed.
-
-    The ingest appends only keys the catalog lacks and writes movies last, so
-    running it after every drain, or again after a stop, converges on the
-    result of one ingest over the complete tables.
-    """
-    mirror_landing(spark, landing_dir, f"{work}/bronze", f"{work}/checkpoints", files_per_batch)
-    bronze = BronzeLanding(spark, f"{work}/bronze", exports_dir)
-    return CJ.incremental_ingest(bronze, catalog_path, f"{work}/staging")

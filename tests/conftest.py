@@ -25,3 +25,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(scope="session")
+def small() -> str:
+    return os.path.join(data_dir(), "sf0.001")
