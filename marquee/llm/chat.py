@@ -4,7 +4,7 @@ Services often log a conversation again after every reply, so that most logged o
 beginning of a longer one. A rolling hash over the turns gives every beginning of every conversation a
 key; a conversation whose whole key is a beginning elsewhere goes, by an anti-join on keys.
 What is left is rendered with role marks. All of it is native SQL. Long conversations are hashed
-and rendered in parts of ``PART_TURNS`` turns, so none has to fit one task.
+in parts of ``PART_TURNS`` turns, and can be rendered in parts too.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ def _turn_hash(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.isnull("turn"), "turn", F.isnull("role"), "role", F.isnull("text"), "text")
 
 
-def _part() -> Column:
-    return F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).cast("long").alias("part")
+def _part(turns: int = PART_TURNS) -> Column:
+    return F.floor(F.coalesce("turn", F.lit(0)) / turns).cast("long").alias("part")
 
 
 def maximal_conversations(conversations: DataFrame) -> DataFrame:
@@ -51,11 +51,11 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
             .join(beginnings, ["k1", "k2"], "left_anti").select("conv_id"))
 
 
-def render_chats(conversations: DataFrame) -> DataFrame:
+def render_chats(conversations: DataFrame, part_turns: int | None = None) -> DataFrame:
     """Maximal conversations as text: ``conv_id``, ``part``, ``n_turns`` and ``text``.
 
     Each turn is ``<|im_start|>role``, its text and ``<|im_end|>`` on lines of their own, in turn order. A conversation
-    is one row, or one row per 256 turn numbers, from part 0, whose texts follow each other. Null roles and
+    is one row, part 0; with ``part_turns`` it is one row per so many turn numbers, whose texts follow each other. Null roles and
     texts are empty. Marks that occur inside a role or text are broken up with a space, so that no text can fake a turn.
     """
     kept = conversations.join(maximal_conversations(conversations), "conv_id", "left_semi")
@@ -63,5 +63,5 @@ def render_chats(conversations: DataFrame) -> DataFrame:
     turns = F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), F.struct("role", "text").alias("said"))))
     lines = F.transform("turns", lambda t: F.concat(
         F.lit(TURN_START), clean(t["said"]["role"]), F.lit("\n"), clean(t["said"]["text"]), F.lit(TURN_END + "\n")))
-    return (kept.groupBy("conv_id", _part()).agg(turns.alias("turns"))
+    return (kept.groupBy("conv_id", _part(part_turns) if part_turns else F.lit(0).cast("long").alias("part")).agg(turns.alias("turns"))
             .select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join(lines, "").alias("text")))

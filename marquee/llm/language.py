@@ -116,16 +116,17 @@ def identify_language(documents: DataFrame, model: LanguageModel, rounds: int =
             names, scores = [], []
             texts = batch.column("text")
             for first, data, offsets in text_runs(texts):
-                padded = np.concatenate([data, np.full(GRAM, 32, np.uint8)])
-                codes = gram_codes(padded, GRAM, BITS)
+                codes = gram_codes(data, GRAM, BITS)
                 for k in range(len(offsets) - 1):
                     text = texts[first + k].as_py() or ""
                     if not model.languages or not any(map(str.isalpha, text)):
                         names.append(UNDETERMINED)
                         scores.append(0.0)
                         continue
-                    last = max(offsets[k] + 1, offsets[k + 1] - GRAM + 1)
-                    best, share = _languages_of(codes[offsets[k]:last], model, rounds, penalty)
+                    own = codes[offsets[k]:max(offsets[k], offsets[k + 1] - GRAM + 1)]
+                    if not len(own):  # a text shorter than an n-gram is read with spaces behind it
+                        own = gram_codes(np.frombuffer(text.encode().ljust(GRAM), np.uint8), GRAM, BITS)
+                    best, share = _languages_of(own, model, rounds, penalty)
                     names.append(model.languages[best])
                     scores.append(share)
             yield (batch.append_column("lang_pred", pa.array(names, pa.string()))

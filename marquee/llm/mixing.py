@@ -1,6 +1,6 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-Documents are dealt to shards by a seeded hash of their id. Within a shard, each source's
+Documents are dealt to shards by a seeded hash of their id, those of a small source to few shards. Within a shard, each source's
 documents form a stream in hash order, cut into equal blocks of words. The shard's blocks are
 apportioned among the sources by the highest quotients target / (2 * blocks + 1), which gives
 each source a whole number of blocks. The mix takes that many from the source's stream, from
@@ -21,7 +21,10 @@ from marquee.llm.storage import joinable, stored
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 16
 SHARD_ROWS = 2000
+CELL_ROWS = 100
 MOST_REPEATS = 3
+# Columns that stand beside those of the documents for a while.
+SIZE, TAKEN, REPEAT, NUMBER = "_mix_size", "_mix_taken", "_mix_repeat", "_mix_number"
 
 
 def count_words(text: Column) -> Column:
@@ -92,11 +95,15 @@ def mix_sources(documents: DataFrame, weight: Column | None = None, seed: int =
     """
     weight = F.col("position") % 3 + 1 if weight is None else weight
     sized = stored(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents")))
     shards = max(1, sized.count() // SHARD_ROWS)
-    dealt = (sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-             .withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(shards))))
-    targets = F.broadcast(source_targets(totals, weight))  # one row per source
+    # A source is dealt to as many shards as it can fill, so that blocks are not rounded for a few documents each time.
+    spread = F.greatest(F.lit(1), F.least(F.lit(shards), F.expr(f"documents div {CELL_ROWS}")))
+    dealt = (sized.alias("d").join(totals.alias("t"), F.expr("d.source <=> t.source"))
+             .select("doc_id", "d.source", "size", spread.alias("spread"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+             .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "source") % shards + F.pmod(F.xxhash64("draw"), F.col("spread")), F.lit(shards)))
+             .drop("spread"))
+    targets = source_targets(totals.drop("documents"), weight)
     in_cell = dealt.groupBy("shard", "source").agg(F.sum("size").alias("cell_size"))
     cells = (in_cell.alias("k").join(targets.alias("t"), F.expr("k.source <=> t.source"))
              .select("k.shard", "k.source", "cell_size", "source_size", "target",
@@ -120,14 +127,15 @@ def _count_shared(documents: DataFrame, mixed: DataFrame, ids: DataFrame) -> Dat
 
     Rows with the same id, source and size may swap their counts, so both sides are numbered and matched by number.
     """
-    same = Window.partitionBy("doc_id", "source", "size")
+    same = Window.partitionBy("doc_id", "source", SIZE)
     of = lambda rows: rows.alias("r").join(ids.alias("i"), F.expr("r.doc_id <=> i.doc_id"), "left_semi")
-    rows = (of(documents).withColumn("size", count_words(F.col("text")))
-            .withColumn("number", F.row_number().over(same.orderBy(F.xxhash64("text")))))
-    counts = of(mixed).withColumn("number", F.row_number().over(same.orderBy("taken"))).where("taken > 0")
-    match = " AND ".join(f"d.{c} <=> c.{c}" for c in ("doc_id", "source", "size", "number"))
+    rows = (of(documents).withColumn(SIZE, count_words(F.col("text")))
+            .withColumn(NUMBER, F.row_number().over(same.orderBy(F.xxhash64("text")))))
+    counts = (of(mixed).withColumnsRenamed({"size": SIZE, "taken": TAKEN})
+              .withColumn(NUMBER, F.row_number().over(same.orderBy(TAKEN))).where(F.col(TAKEN) > 0))
+    match = " AND ".join(f"d.{c} <=> c.{c}" for c in ("doc_id", "source", SIZE, NUMBER))
     return rows.alias("d").join(counts.alias("c"), F.expr(match)).select(
-        *(F.col(f"d.`{c}`") for c in documents.columns), "d.size", "c.taken")
+        *(F.col(f"d.`{c}`") for c in documents.columns), f"d.{SIZE}", f"c.{TAKEN}")
 
 
 def take_words(documents: DataFrame, mixed: DataFrame) -> DataFrame:
@@ -138,16 +146,16 @@ def take_words(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     """
     mixed = stored(mixed.select("doc_id", "source", "size", "taken"))
     shared = stored(mixed.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
-    alone = mixed.where("taken > 0 AND doc_id IS NOT NULL").select("doc_id", "size", "taken")
+    alone = mixed.where("taken > 0 AND doc_id IS NOT NULL").select("doc_id", F.col("size").alias(SIZE), F.col("taken").alias(TAKEN))
     if shared.isEmpty():
         counted = documents.join(joinable(alone), "doc_id")
     else:
         counted = documents.join(joinable(stored(alone.join(shared, "doc_id", "left_anti"))), "doc_id").select(
-            *documents.columns, "size", "taken").union(_count_shared(documents, mixed, joinable(shared)))
-    repeats = F.expr("sequence(1, cast(ceil(taken / size) AS int))")
-    left = F.col("taken") - (F.col("repeat") - 1) * F.col("size")
+            *documents.columns, SIZE, TAKEN).union(_count_shared(documents, mixed, joinable(shared)))
+    repeats = F.sequence(F.lit(1), F.ceil(F.col(TAKEN) / F.col(SIZE)).cast("int"))
+    left = F.col(TAKEN) - (F.col(REPEAT) - 1) * F.col(SIZE)
     chunks = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
-    text = F.when(left >= F.col("size"), F.col("text")).otherwise(
+    text = F.when(left >= F.col(SIZE), F.col("text")).otherwise(
         F.array_join(F.slice(chunks, F.lit(1), left.cast("int")), ""))
-    return (counted.withColumn("repeat", F.explode(repeats)).withColumn("text", text)
+    return (counted.withColumn(REPEAT, F.explode(repeats)).withColumn("text", text)
             .select(documents.columns))

@@ -156,15 +156,15 @@ def mask_spans(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def add_personal_spans(documents: DataFrame, masked: str | None = None) -> DataFrame:
-    """Add ``personal``: the items of each whole ``text`` as an array of (kind, start, end).
+def add_personal_spans(documents: DataFrame, masked: str | None = None, column: str = "personal") -> DataFrame:
+    """Add ``column``: the items of each whole ``text`` as an array of (kind, start, end).
 
     Items are ordered by kind as listed above, then by start; positions count code points and
     the end is exclusive. Null and empty texts have none. With ``masked``, a column of that name
     (``text`` itself may be replaced) gets the text with its items masked. Existing columns of
     these names are replaced, all others kept. One pass, no shuffle.
     """
-    kept = [f for f in documents.schema if f.name not in ("personal", masked)]
+    kept = [f for f in documents.schema if f.name not in (column, masked)]
     spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def find(batches):
@@ -176,9 +176,9 @@ def add_personal_spans(documents: DataFrame, masked: str | None = None) -> DataF
                 found.append([{"kind": KINDS[k], "start": s, "end": e} for k, s, e in spans])
                 if masked:
                     texts.append(mask_spans(text, spans) if spans else text)
-            out = batch.select([f.name for f in kept]).append_column("personal", pa.array(found, spans_type))
+            out = batch.select([f.name for f in kept]).append_column(column, pa.array(found, spans_type))
             yield out.append_column(masked, pa.array(texts, pa.string())) if masked else out
 
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
-    schema.append("personal array<struct<kind:string,start:int,end:int>>")
+    schema.append(f"`{column}` array<struct<kind:string,start:int,end:int>>")
     return documents.mapInArrow(find, ", ".join(schema + ([f"`{masked}` string"] if masked else [])))

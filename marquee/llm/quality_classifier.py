@@ -40,7 +40,9 @@ def _features(data: np.ndarray, offsets: np.ndarray):
     starts, ends, words = word_spans(data, offsets)
     hashed = span_hashes(rolling_sums(data), starts, ends) >> np.uint64(64 - BITS)
     yield hashed.astype(np.int32), words[:-1], words[1:]
-    repeated = np.flatnonzero(hashed[1:] == hashed[:-1]) + 1
+    same = np.append(False, hashed[1:] == hashed[:-1])[:len(hashed)]
+    same[words[:-1][words[:-1] < len(hashed)]] = False  # first words have none before them in their text
+    repeated = np.flatnonzero(same)
     yield np.full(len(repeated), REPEATED, np.int32), *np.searchsorted(repeated, [words[:-1], words[1:]])
     for size in GRAM_SIZES:
         yield gram_codes(data, size, BITS), offsets[:-1], np.maximum(offsets[1:] - size + 1, offsets[:-1])

@@ -21,6 +21,8 @@ CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 1024
 FAN_IN = 8
 # Whole numbers below this are exact in double precision, whatever the order of adding.
+# The smallest 64-bit number stands for no row.
+NONE = np.iinfo(np.int64).min
 _EXACT = 1 << 53
 
 
@@ -57,10 +59,10 @@ def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row the k highest scores, ties to the smaller id; ``ids`` ascend and may be -1 for none."""
+    """Per row the k highest scores, ties to the smaller id; ``ids`` ascend and may be ``NONE``."""
     picked_ids, picked_scores = [], []
     for row, own in zip(scores, ids):
-        valid = own >= 0
+        valid = own != NONE
         row, own = row[valid], own[valid]
         if len(row) > k:
             least = np.partition(row, len(row) - k)[len(row) - k]
@@ -69,7 +71,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
             row, own = row[kept], own[kept]
         order = np.lexsort((own, -row))
         fill = k - len(order)
-        picked_ids.append(np.append(own[order], np.full(fill, -1)))
+        picked_ids.append(np.append(own[order], np.full(fill, NONE)))
         picked_scores.append(np.append(row[order], np.zeros(fill, np.int64)))
     return np.array(picked_ids, np.int64), np.array(picked_scores, np.int64)
 
@@ -80,7 +82,7 @@ _LISTS = "query_block long, part long, queries binary, ids binary, scores binary
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` rows of highest inner product for each query row, found by comparing all.
 
-    ``vectors`` has ``id`` (0 or more) and ``vector`` (whole numbers). Returns ``query_id``,
+    ``vectors`` has ``id`` and ``vector`` (whole numbers). Returns ``query_id``,
     ``rank`` from 1, ``id`` and ``score``; equal scores rank by the smaller id and fewer than ``k``
     other rows give fewer results. A row is never its own match. Rows with a null id, vector or
     component take no part; rows that repeat an id count once; a shorter vector counts as filled
@@ -102,7 +104,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                 own, ids = np.frombuffer(row.queries, np.int64), np.frombuffer(row.ids, np.int64)
                 scores = _scores(_matrix(row.query_vectors, row.query_width, len(own)),
                                  _matrix(row.vectors, row.width, len(ids)))
-                allowed = np.where(own[:, None] == ids[None, :], -1, ids[None, :])
+                allowed = np.where(own[:, None] == ids[None, :], NONE, ids[None, :])
                 best, score = _best(scores, allowed, k)
                 yield pd.DataFrame({"query_block": [row.query_block], "part": [row.part], "queries": [row.queries],
                                     "ids": [best.tobytes()], "scores": [score.tobytes()]})
@@ -128,6 +130,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                 queries = np.frombuffer(row.queries, np.int64)
                 frame = pd.DataFrame({"query_id": np.repeat(queries, k), "rank": np.tile(np.arange(1, k + 1), len(queries)),
                                       "id": np.frombuffer(row.ids, np.int64), "score": np.frombuffer(row.scores, np.int64)})
-                yield frame[frame["id"] >= 0]
+                yield frame[frame["id"] != NONE]
 
     return lists.mapInPandas(unpack, "query_id long, rank int, id long, score long")

@@ -245,6 +245,11 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, vector_search.top_k(frame, F.col("id") % 10 == 0, 9).collect())) == sorted(expected)
 
 
+def test_ids_below_zero_are_found(spark):
+    frame = spark.createDataFrame([(-1, [1]), (-7, [2]), (0, [3])], "id long, vector array<long>")
+    assert sorted(map(tuple, vector_search.top_k(frame, F.col("id") == 0, 5).collect())) == [(0, 1, -7, 6), (0, 2, -1, 3)]
+
+
 def test_mix_meets_targets(documents, rows):
     mixed = mixing.mix_sources(documents).toPandas()
     assert len(mixed) == len(rows)
@@ -266,6 +271,39 @@ def test_mix_takes_rows_without_an_id_of_their_own(spark):
     assert found == {tuple(r) for r in mixed.where("taken > 0").groupBy("doc_id", "source").agg(F.sum("taken")).collect()}
 
 
+def test_many_small_sources_meet_their_targets(spark):
+    pick = random.Random(6)
+    rows = [(20 * s + k, f"site{s}", " ".join(["word"] * pick.randint(1, 9))) for s in range(600) for k in range(20)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).toPandas()
+    sums = mixed.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert len(sums) == 600 and (sums["taken"] - sums["target"]).abs().max() <= mixing.BLOCK_WORDS
+
+
+def test_mix_keeps_columns_with_names_it_uses(spark):
+    rows = [(k, "s", "a b c", 1, 2, 3) for k in range(9)]
+    frame = spark.createDataFrame(rows, "doc_id long, source string, text string, size int, taken int, repeat int")
+    assert {tuple(r)[3:] for r in mixing.take_words(frame, mixing.mix_sources(frame)).collect()} == {(1, 2, 3)}
+
+
+def test_results_do_not_depend_on_other_texts_of_the_batch(spark):
+    texts = ["two three", "zwei", "de", "d", "el la", "und und", "é"]
+    train = [(k, t, k % 2, lang) for k, (t, lang) in enumerate([("the two and of", "en"), ("der die und zwei", "de")] * 20)]
+    documents = spark.createDataFrame(train, "doc_id long, text string, quality int, lang string")
+    quality = quality_classifier.fit_quality(documents, documents)
+    languages = language.fit_languages(documents)
+
+    def scored(texts):
+        frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        frame = language.identify_language(quality_classifier.score_quality(frame, quality, "good"), languages)
+        return [(r.good, r.lang_pred, r.score) for r in frame.orderBy("doc_id").collect()]
+
+    alone = [scored([text])[0] for text in texts]
+    for before in ("two", "de", "und"):
+        together = scored([x for text in texts for x in (before, text)])[1::2]
+        for one, other in zip(alone, together):
+            assert one[0] == pytest.approx(other[0], abs=1e-9) and one[1] == other[1] and one[2] == pytest.approx(other[2], abs=1e-6)
+
+
 def test_only_maximal_conversations_stay(spark):
     # Invented chat turns.
     said = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "<|im_end|>")]
@@ -281,7 +319,8 @@ def test_only_maximal_conversations_stay(spark):
 def test_long_conversations_span_parts(spark):
     turns = [(c, k, "user", f"t{k}") for c, n in ((1, 300), (2, 600)) for k in range(n)]
     frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    assert sorted((r.conv_id, r.part, r.n_turns) for r in chat.render_chats(frame).collect()) == [(2, 0, 256), (2, 1, 256), (2, 2, 88)]
+    assert [(r.conv_id, r.part, r.n_turns) for r in chat.render_chats(frame).collect()] == [(2, 0, 600)]
+    assert sorted((r.conv_id, r.part, r.n_turns) for r in chat.render_chats(frame, 256).collect()) == [(2, 0, 256), (2, 1, 256), (2, 2, 88)]
 
 
 def test_models_hold_on_held_out_documents(spark):
