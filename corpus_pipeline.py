@@ -28,7 +28,7 @@ def _recounted(changed: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the classifier, trained on the labelled ones, finds good."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    return score_quality(docs, fit_quality(docs, labels), "quality_score").where("quality_score >= 0.5").select(docs.columns)
+    return score_quality(docs, fit_quality(docs, labels), "_quality").where("_quality >= 0.5").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind in brackets."""
-    return _recounted(add_personal_spans(docs, masked="text"), docs)
+    return _recounted(add_personal_spans(docs, masked="text", column="_personal"), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

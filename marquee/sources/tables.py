@@ -71,8 +71,9 @@ class KeyedTable:
         keys = keys.select(self.key).where(F.col(self.key).isNotNull())
         rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema])
         touched = [r[0] for r in keys.unionAll(rows.select(self.key)).select(self._bucket()).distinct().collect()]
-        if not touched:
+        if not touched and self.stored():
             return 0
+        touched = touched or [0]  # a new table is written even if it is empty
         kept = self.read(touched).join(keys, self.key, "left_anti").select(*self.schema.names)
         # A row without a key marks each touched bucket, so that emptied ones are written too.
         marks = self.spark.createDataFrame([(b,) for b in touched], "bucket int").select(
