@@ -22,10 +22,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from marquee.llm.words import WordTable, distinct_spans, positions
+
 MARK = "▁"  # how vocabularies write a space
 BATCH_CHARS = 1 << 20
 INDEX_CHARS = 1 << 19
-CACHED_WORDS = 200_000
+CACHED_WORDS = 350_000
 # Bytes that UTF-8 never uses: the end of a word, and what stands for a zero byte.
 _END, _ZERO = 0xFF, 0xFE
 
@@ -119,9 +121,10 @@ class Vocabulary:
         alive[begins] = 1
         by_order = np.argsort(self.order[number] * len(data) + start)
         number, start, ends = number[by_order], start[by_order], ends[by_order]
-        joins, inner = _relax(start, ends, following)
-        token[start[joins]] = self.ids[number[joins]]  # of several joins at one place, the last counts
-        alive[inner] = 0
+        made_by, after = _relax(start, ends, following)
+        joined = np.flatnonzero(made_by >= 0)
+        token[joined] = self.ids[number[made_by[joined]]]
+        alive[after == -1] = 0
         at = np.flatnonzero(alive)
         found, last = token[at], data[at] == _END
         count = np.where(last, 0, np.where(found >= 0, 1, following[at] - at))
@@ -136,24 +139,26 @@ class Vocabulary:
 
 
 def _relax(start: np.ndarray, ends: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join tokens along the edges, in the order given: the edges that joined two, and where the second ones began.
+    """Join tokens along the edges, in the order given: the edge that made the token at each start, if any, and where it ends.
 
     ``following`` has the end of the token at each start. A token that was joined to the one before gets -1,
     which leads to the last entry, where no edge ends.
     """
     following = following.tolist()
-    joins, inner = [], []
+    made_by = [-1] * len(following)
     for edge, (left, right) in enumerate(zip(start.tolist(), ends.tolist())):
         middle = following[left]
         if following[middle] == right:
             following[left] = right
             following[middle] = -1
-            joins.append(edge)
-            inner.append(middle)
-    return np.array(joins, np.int64), np.array(inner, np.int64)
+            made_by[left] = edge
+    return np.array(made_by, np.int64), np.array(following, np.int64)
 
 
-_WORDS = re.compile(r"\n| *[^ \n]+| +")
+_SIGN = np.zeros(256, dtype=bool)
+_SIGN[list(b".,;:!?")] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
 
 
 class Encoder:
@@ -161,18 +166,34 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as the bytes of 32-bit numbers; an empty text has none."""
-        split = [_WORDS.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if new := list(set().union(*split).difference(self.known)):
-            for group in _groups(new, INDEX_CHARS):
-                self.known.update(zip(group, self.vocabulary.encode_words(group)))
-        ids_of = self.known.__getitem__
-        return [b"".join(map(ids_of, words)) for words in split]
+        self.words = WordTable(self._encode, CACHED_WORDS)
+        # Unless some piece runs from a letter into a sign, signs are words of their own.
+        self.sign = _SIGN & (not any(re.search(rb"[A-Za-z][.,;:!?]", text) for text in vocabulary.texts))
+
+    def _encode(self, words: list[str]) -> list:
+        found = [ids for group in _groups(words, INDEX_CHARS) for ids in self.vocabulary.encode_words(group)]
+        return [(np.frombuffer(b"".join(found), np.int32), np.array([len(ids) // 4 for ids in found], np.int64))]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in turn, and where those of each text begin and end; an empty text has none."""
+        texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_utf8()), MARK, " ")
+        text = lambda value: pa.scalar(value, pa.large_utf8())
+        texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, text("")), text(""), text(" ")), texts, text(""))
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+        offsets = offsets - offsets[0]
+        if not len(data):
+            return np.zeros(0, np.int32), offsets
+        space, line = data == 32, data == 10
+        begins = line.copy()
+        begins[1:] |= line[:-1] | space[1:] & ~space[:-1] | self.sign[data[1:]] & _LETTER[data[:-1]]
+        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+        begins = np.flatnonzero(begins)
+        codes, words = distinct_spans(data, begins)
+        rows = self.words(words)[codes]
+        flat, sizes = self.words.columns[0]
+        ends = np.append(0, np.cumsum(sizes[rows]))
+        return flat[positions((np.cumsum(sizes) - sizes)[rows], sizes[rows])], ends[np.searchsorted(begins, offsets)]
 
 
 def _groups(texts: list[str], limit: int):
@@ -218,11 +239,8 @@ def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, column: str = "p
         encoder = Encoder(shared.value)
         for batch in _slices(batches, "text"):
             texts = batch.column("text")
-            ids = encoder([t or "" for t in texts.to_pylist()])
-            offsets = np.zeros(len(ids) + 1, np.int32)
-            np.cumsum([len(i) // 4 for i in ids], out=offsets[1:])
-            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            arrays = pa.ListArray.from_arrays(pa.array(offsets), values, mask=texts.is_null())
+            ids, offsets = encoder(texts)
+            arrays = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids), mask=texts.is_null())
             yield batch.select(kept).append_column(column, arrays)
 
     return documents.mapInArrow(encode, _schema(documents, column, f"`{column}` array<int>"))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
@@ -183,11 +184,13 @@ def test_pieces_of_random_strings():
     from sentencepiece import SentencePieceProcessor
 
     pick = random.Random(2)
-    parts = [" ", "  ", "       ", "the", "ing", "\n", "\t", "\0", "é", "😀", "ation", "<s>", "<0x0A>", "日本", "aaa", "12"]
+    parts = [" ", "  ", "       ", "the", "ing", "\n", "\t", "\0", "é", "😀", "ation", "<s>", "<0x0A>", "日本", "aaa", "12", ",", ".", "²."]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 15))) for _ in range(3000)]
     encode = pieces.Encoder(pieces.Vocabulary.load(pieces.default_vocabulary()))
     library = SentencePieceProcessor(model_file=pieces.default_vocabulary())
-    assert [np.frombuffer(i, np.int32).tolist() for i in encode(texts)] == library.encode(texts)
+    for part in (texts[:7], texts):
+        ids, offsets = encode(pa.array(part))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == library.encode(part)
 
 
 BASIC = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+(?:\.[0-9]+){3}", r"[0-9](?:[ -]?[0-9])+",
