@@ -417,9 +417,7 @@ def ensure_models(spark: SparkSession, folder: str, kinds=MT.MODEL_KINDS) -> MT.
     saved = store.saved_pairs()
     missing = [k for k in kinds if any((k, t) not in saved for t in C.TARGETS)]
     if missing:
-        catalog = _catalog(spark, folder)
-        for kind in missing:
-            MT.train_models(catalog, kind, store)
+        MT.train_models(_catalog(spark, folder), missing, store)
     return store
 
 
@@ -554,8 +552,7 @@ def refresh_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "retrain")
     catalog = CJ.build_catalog(_landing(spark, folder), f"{root}/catalog")
     store = MT.ModelStore(spark, f"{root}/models")
-    frames = [MT.train_models(catalog, kind, store) for kind in MT.MODEL_KINDS]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return MT.train_models(catalog, MT.MODEL_KINDS, store)
 
 
 # ------------------------------------------------------------ streaming

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee import queries as Q
 from marquee.models.backtest import forecast_backtest
-from marquee.models.training import ModelStore, fit
+from marquee.models.training import ModelStore, fit, train_models
 from marquee.operators import catalog as C
 from marquee.operators import features as FE
 from marquee.sources.landing import Landing
@@ -134,3 +134,16 @@ def test_later_films_change_no_other_forecast(cat, tmp_path):
     assert np.allclose(both.baseline, both.baseline_again)
     with pytest.raises(ValueError):
         forecast_backtest(cat, str(tmp_path / "m3"), str(tmp_path / "f3"), "lr", cutoff=date(1900, 1, 1))
+
+
+def test_trees_beat_the_mean_for_every_target(spark, sf001, tmp_path):
+    catalog = C.Catalog.from_landing(Landing(spark, sf001))
+    store = ModelStore(spark, str(tmp_path / "models"))
+    trained = train_models(catalog, ["rf", "xgb"], store).collect()
+    assert {(r.model, r.target) for r in trained} == store.saved_pairs() == {(m, t) for m in ("rf", "xgb") for t in C.TARGETS}
+    for target in C.TARGETS:
+        table = FE.cohort_profile(catalog, target).select("movie_id", "target").withColumn("split", FE.split_column())
+        mean = table.where("split = 'train'").agg(F.avg("target")).first()[0]
+        baseline = table.where("split = 'test'").agg(F.sqrt(F.avg((F.col("target") - F.lit(mean)) ** 2))).first()[0]
+        for row in trained:
+            assert row.target != target or row.test_rmse < baseline, (row.model, target)

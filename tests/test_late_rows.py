@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from marquee import queries as q
 from marquee.operators import catalog as C
+from marquee.operators import discovery as D
+from marquee.operators import normalize as N
 from marquee.operators.features import FeatureEstimator, cohort_profile, top_k_vocabulary
 from marquee.plans import catalog_jobs as CJ
 from marquee.plans import export_load as EL
@@ -99,3 +101,19 @@ def test_exports_load_once_and_report_what_is_left_out(spark, tmp_path):
         assert report("export_rejects") == sorted([("movies", 4), ("movie_keywords", 10), ("elsewhere", 11), (None, 12)], key=str)
         assert report("export_orphans") == [("movie_people", 1, 7, 9)]
         assert report("shared_names") == [("keywords", "same", 2)]
+
+
+def test_whole_objects_and_window_coverage(spark):
+    page = lambda n, of, more="": f'{{"page": {n}, "total_pages": {of}, "results": [{{"id": {n}}}]}}{more}'
+    rows_of = [(1, "2026-01", None, 1, page(1, 2)), (2, "2026-01", None, 2, page(2, 2)), (3, "2026-02", None, 1, page(7, 1, " x")),
+               (4, "2026-03", None, 1, page(1, 2)), (5, "2026-03", None, 1, page(8, 2, "{}")), (6, "2026-04", "FR", 1, page(9, 1))]
+    pages = spark.createDataFrame(rows_of, "request_id long, month string, country string, page int, body string").selectExpr(
+        "request_id", "to_date(month || '-01') AS start_date", "last_day(to_date(month || '-01')) AS end_date", "country", "page",
+        "TIMESTAMP_NTZ'2026-01-01' AS fetched_at", "body")
+    assert rows(D.discover_ids(pages).select("movie_id")) == [(1,), (1,), (2,)]
+    found = {r.start_date.month: (r.landed, r.announced, r.complete) for r in D.window_coverage(pages, 2026, 2026).collect()}
+    assert found == {1: (2, 2, True), 3: (1, 2, False), **{m: (0, None, False) for m in (2, 4, 5, 6, 7, 8, 9, 10, 11, 12)}}
+
+    lists = [(1, '{"genres": [{"id": 1, "name": "a"}]}'), (2, '{"genres": [{"id": 2, "name": "b"}]}{"genres": []}'), (3, '{"genres": []} x')]
+    responses = spark.createDataFrame(lists, "request_id long, body string").withColumn("fetched_at", F.col("request_id"))
+    assert rows(N.genre_list(responses)) == [(1, "a")]
