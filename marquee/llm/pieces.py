@@ -27,7 +27,7 @@ from marquee.llm.words import WordTable, distinct_spans, positions
 MARK = "▁"  # how vocabularies write a space
 BATCH_CHARS = 1 << 20
 INDEX_CHARS = 1 << 19
-CACHED_WORDS = 350_000
+CACHED_WORDS = 150_000
 # Bytes that UTF-8 never uses: the end of a word, and what stands for a zero byte.
 _END, _ZERO = 0xFF, 0xFE
 
