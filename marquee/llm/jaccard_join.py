@@ -31,7 +31,7 @@ WORDS = 5
 PERCENT = 80
 TASK_BYTES = 4 << 20
 BLOCK_TOKENS = 500_000
-BATCH_KEYS = 2_000_000
+BATCH_KEYS = 500_000
 SAMPLED = 8  # one in so many documents shows which shingles are common
 MOST_COMMON = 200_000
 _LOWER = np.arange(256, dtype=np.uint8)
