@@ -136,7 +136,7 @@ def test_later_films_change_no_other_forecast(cat, tmp_path):
         forecast_backtest(cat, str(tmp_path / "m3"), str(tmp_path / "f3"), "lr", cutoff=date(1900, 1, 1))
 
 
-@pytest.mark.xfail(reason="on so few films the forest misses the mean's error for popularity", strict=False)
+@pytest.mark.xfail(reason="on so few films the tree models miss the mean's error for popularity", strict=False)
 def test_trees_beat_the_mean_for_every_target(spark, sf001, tmp_path):
     catalog = C.Catalog.from_landing(Landing(spark, sf001))
     store = ModelStore(spark, str(tmp_path / "models"))
