@@ -61,3 +61,23 @@ def route_needles(needles: DataFrame, qkey: str, gram_col: str, index: DataFrame
               .select(qkey, F.col(gram_col).alias("gram"), F.coalesce("freq", F.lit(0)).alias("freq")))
     best = scored.groupBy(qkey).agg(F.min(F.struct("freq", "gram")).alias("best"))
     return best.select(qkey, F.col("best.gram").alias("gram"))
+
+
+def first_holders(needles: DataFrame, titles: DataFrame, key: str, text: str) -> DataFrame:
+    """(needle, key): the lowest key among the titles that hold each ``needle`` (already folded, not empty).
+
+    A title is cut, wherever a needle's first ``GRAM`` characters stand in it, to the lengths of the needles that
+    begin so. The lowest key per cut is kept in every task, so a phrase that most titles hold costs no more than a rare one.
+    """
+    lengths = (needles.groupBy(F.substring("needle", 1, GRAM).alias("start"))
+               .agg(F.collect_set(F.length("needle")).alias("lengths")))
+    rest = F.col("rest")
+    found = (titles.select(key, folded(F.col(text)).alias("text")).where(F.length("text") > 0)
+             .select(key, F.explode(F.transform(F.sequence(F.lit(1), F.length("text")), lambda i: F.substring("text", i, F.length("text"))))
+                     .alias("rest"))
+             .select(key, "rest", F.explode(F.array_distinct(F.transform(
+                 F.array(*[F.lit(n) for n in range(1, GRAM + 1)]), lambda n: F.substring(rest, F.lit(1), n)))).alias("start"))
+             .join(lengths, "start")
+             .select(key, "rest", F.explode("lengths").alias("length")).where(F.length("rest") >= F.col("length"))
+             .groupBy(F.substring("rest", F.lit(1), F.col("length")).alias("needle")).agg(F.min(key).alias(key)))
+    return found.join(needles.distinct(), "needle", "left_semi")
