@@ -74,3 +74,11 @@ def test_rows_without_a_label_or_a_difference(spark):
     assert predicted(model, rows.where("features IS NOT NULL")).tolist() == [3.0, 3.0, 3.0]
     with pytest.raises(ValueError):
         BoostedTrees().fit(rows.where("label IS NULL"))
+
+
+def test_executors_choose_the_splits(spark):
+    """What is gathered per node is what was chosen for it, not its histograms."""
+    blocks = boosting.SpreadBlocks(spark.sparkContext.parallelize([1.0, 2.0, 3.0, 4.0], 3))
+    splits = blocks.splits(lambda block: block * np.arange(12), lambda gradients, counts: np.hstack([gradients.sum(1), counts.max(1)])[None], 2)
+    assert splits.tolist() == [[10 * (0 + 1 + 2), 10 * 8], [10 * (3 + 4 + 5), 10 * 11]]
+    blocks.blocks.unpersist()
