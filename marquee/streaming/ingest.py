@@ -1,8 +1,9 @@
 """Ingest that runs after every delivery and changes only what the delivery touches.
 
-Each landed table is a stream. A micro-batch is reduced to the current response per subject, noted
-as a change, and merged into a keyed table of current responses by the latest-wins rule, which does
-not depend on the order of arrival. ``apply_changes`` then derives the rows of the touched
+Each landed table is a stream. A micro-batch is reduced to the current response per subject and noted
+as a change. Once the streams are drained, all changes are merged into keyed tables of current responses, so
+that these are rewritten once per delivery, not per micro-batch. The latest response wins, so the order of
+arrival does not matter. ``apply_changes`` then derives the rows of the touched
 movies anew: a newer response replaces or withdraws what an older one had added, with its links and
 the people, companies and keywords that only those links named. So the catalog always
 equals one ingest of everything that has landed.
@@ -75,18 +76,29 @@ class ChangeIngest:
     def _merged(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.groupBy("id").agg(F.min("year").alias("year")) if name == "discover_pages" else latest_by_key(rows, ["id"], ["body"])
 
+    def _unapplied(self) -> dict[str, DataFrame | None]:
+        """Per landed table, the changes that the catalog does not have yet; None if nothing has landed."""
+        done = read_if_stored(self.spark, f"{self.work}/applied")
+        last = {} if done is None else dict(done.groupBy("name").agg(F.max("batch")).collect())  # one row per landed table
+        logs = {name: read_if_stored(self.spark, f"{self.work}/changes/{name}") for name in self.current}
+        return {name: None if log is None else log.where(F.col("batch") > last.get(name, -1)) for name, log in logs.items()}
+
     def take_in(self, landing_dir: str, files_per_batch: int = 16) -> None:
-        """Drain what has landed since the last call. A stopped call resumes at the micro-batch it was in."""
-        for name, table in self.current.items():
-            def merge(batch: DataFrame, batch_id: int, name=name, table=table) -> None:
-                change = f"{self.work}/changes/{name}/batch={batch_id}"
-                self._reduced(name, batch).write.mode("overwrite").parquet(change)
-                new = self.spark.read.parquet(change)
-                known = table.read().join(new.select("id"), "id", "left_semi")
-                table.replace(new, self._merged(name, known.unionByName(new)))
+        """Drain what has landed since the last call. A stopped call resumes at the micro-batch it was in.
+
+        Changes are merged until they are applied; merging them again changes nothing.
+        """
+        for name in self.current:
+            def note(batch: DataFrame, batch_id: int, name=name) -> None:
+                self._reduced(name, batch).write.mode("overwrite").parquet(f"{self.work}/changes/{name}/batch={batch_id}")
 
-            (landed_stream(self.spark, landing_dir, name, files_per_batch).writeStream.foreachBatch(merge)
+            (landed_stream(self.spark, landing_dir, name, files_per_batch).writeStream.foreachBatch(note)
              .option("checkpointLocation", f"{self.work}/checkpoints/{name}").trigger(availableNow=True).start().awaitTermination())
+        for name, changes in self._unapplied().items():
+            if changes is not None:
+                table, new = self.current[name], changes.drop("batch")
+                known = table.read().join(new.select("id"), "id", "left_semi")
+                table.replace(new, self._merged(name, known.unionByName(new)))
 
     # ------------------------------------------------------------ deriving the catalog
 
@@ -106,13 +118,10 @@ class ChangeIngest:
         Progress is noted last, so that a stopped call is done again in full.
         """
         done = read_if_stored(self.spark, f"{self.work}/applied")
-        last = {} if done is None else dict(done.groupBy("name").agg(F.max("batch")).collect())  # one row per landed table
         run = 0 if done is None else done.agg(F.max("run")).first()[0] + 1
         changed, seen = {}, []
-        for name in self.current:
-            log = read_if_stored(self.spark, f"{self.work}/changes/{name}")
-            empty = self.spark.createDataFrame([], "id long, batch int")
-            log = empty if log is None else log.select("id", "batch").where(F.col("batch") > last.get(name, -1))
+        for name, log in self._unapplied().items():
+            log = self.spark.createDataFrame([], "id long, batch int") if log is None else log.select("id", "batch")
             changed[name] = log.select("id").distinct()
             seen.append(log.groupBy().agg(F.max("batch").alias("batch")).where("batch IS NOT NULL").select(F.lit(name).alias("name"), "batch"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from marquee import queries as Q
 from marquee.operators import catalog as C
+from marquee.operators import normalize as N
 from marquee.plans import catalog_jobs as CJ
 from marquee.sources.landing import Landing
 from marquee.sources.tables import KeyedTable
@@ -140,6 +141,22 @@ def test_stopped_ingest_is_done_again(spark, small, tmp_path, monkeypatch, inges
         assert rows(getattr(found, name)) == rows(getattr(whole, name)), name
 
 
+def test_many_micro_batches_are_merged_once(spark, small, tmp_path, ingested_once):
+    (tmp_path / "landing").mkdir()
+    responses = Landing(spark, small).movie_responses.toPandas()
+    for k in range(4):
+        part = pa.Table.from_pandas(responses.iloc[k::4], preserve_index=False).cast(_schema(small, "movie_responses"))
+        pq.write_table(part, tmp_path / "landing" / f"movie_responses_{k}.parquet")
+    for name in [*SI.SUBJECTS, "genre_responses", "discover_pages"]:
+        if name != "movie_responses":
+            pq.write_table(pq.read_table(f"{small}/{name}.parquet"), tmp_path / "landing" / f"{name}_0.parquet")
+    ingest = SI.ChangeIngest(spark, ingested_once[0], str(tmp_path / "work"), buckets=2)
+    ingest.take_in(str(tmp_path / "landing"), files_per_batch=1)
+    assert len(list((tmp_path / "work" / "changes" / "movie_responses").glob("batch=*"))) == 4
+    assert len(list((tmp_path / "work" / "tables" / "current_movie_responses").glob("version=*"))) == 1
+    assert rows(ingest.current["movie_responses"].read().select("id")) == rows(N.movie_details(Landing(spark, small).movie_responses).select("movie_id"))
+
+
 def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_path):
     schema = T.StructType.fromDDL("id long, name string")
     table = KeyedTable(spark, str(tmp_path / "t"), schema, "id", buckets=8)
