@@ -148,3 +148,15 @@ def test_trees_beat_the_mean_for_every_target(spark, sf001, tmp_path):
         baseline = table.where("split = 'test'").agg(F.sqrt(F.avg((F.col("target") - F.lit(mean)) ** 2))).first()[0]
         for row in trained:
             assert row.target != target or row.test_rmse < baseline, (row.model, target)
+
+
+def test_shared_profile_holds_every_cohort(spark, small):
+    """Films derived once for all targets, also when one of their targets is unknown."""
+    catalog = C.Catalog.from_landing(Landing(spark, small))
+    catalog.movies = catalog.movies.withColumn("popularity", F.when(F.col("movie_id") % 2 == 0, F.col("popularity"))).cache()
+    shared = FE.shared_profile(catalog).cache()
+    for target in C.TARGETS:
+        expected = FE.cohort_profile(catalog, target)
+        columns = [F.sort_array(c).alias(c) if c == "credits" else c for c in expected.columns]
+        found = FE.profile_of_target(shared, target).select(*columns).orderBy("movie_id").collect()
+        assert found and found == expected.select(*columns).orderBy("movie_id").collect()
