@@ -82,3 +82,9 @@ def test_executors_choose_the_splits(spark):
     splits = blocks.splits(lambda block: block * np.arange(12), lambda gradients, counts: np.hstack([gradients.sum(1), counts.max(1)])[None], 2)
     assert splits.tolist() == [[10 * (0 + 1 + 2), 10 * 8], [10 * (3 + 4 + 5), 10 * 11]]
     blocks.blocks.unpersist()
+
+
+def test_edges_of_indicators_and_numbers(spark):
+    """Each feature is cut below its highest value; one value cannot be cut."""
+    rows = spark.createDataFrame([([0.0, 1.0, 0.5, -1.0],), ([1.0, 1.0, 1.0, 2.0],), ([0.0, 1.0, 0.0, 7.0],)], "features array<double>")
+    assert [e.tolist() for e in boosting.bin_edges(rows, "features")] == [[0.0], [], [0.0, 0.5], [-1.0, 2.0]]
