@@ -84,6 +84,33 @@ def test_executors_choose_the_splits(spark):
     blocks.blocks.unpersist()
 
 
+def test_a_step_adds_up_all_nodes_in_one_task(spark):
+    """Hundreds of steps send the driver a report per task, so nodes must not multiply the tasks."""
+    context = spark.sparkContext
+    blocks = boosting.SpreadBlocks(context.parallelize([1.0, 2.0, 3.0, 4.0], 3))
+    context.setJobGroup("one-step", "a step over 16 nodes")
+    try:
+        blocks.splits(lambda block: block * np.arange(64), lambda gradients, counts: np.hstack([gradients.sum(1), counts.max(1)])[None], 16)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("one-step") for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in stages) == 3 + 1
+    blocks.release()
+
+
+def test_sparse_sums_equal_full_ones():
+    """Also for features left out, nodes without rows, and rows that have stopped growing."""
+    random = np.random.default_rng(5)
+    bins = np.stack([random.integers(0, 9, 300), random.random(300) < 0.05, np.zeros(300), random.random(300) < 0.9], 1).astype(np.uint8)
+    parts = random.integers(0, 1 << 62, 300).astype(np.uint64), bins, random.normal(size=300), np.zeros(300)
+    tree = boosting.Tree.leaf(3)
+    tree.feature[:3], tree.cut[:3] = [0, 1, -1], [4, 0, 0]
+    chosen, starts = np.array([0, 1, 3]), np.array([0, 9, 11, 13])
+    full, sparse = (kind(*parts).gradient_sums([tree], tree, 2, (1, 0.8), chosen, starts) for kind in (boosting.Block, boosting.SparseBlock))
+    assert full.any() and np.allclose(full, sparse)
+
+
 def test_edges_of_indicators_and_numbers(spark):
     """Each feature is cut below its highest value; one value cannot be cut."""
     rows = spark.createDataFrame([([0.0, 1.0, 0.5, -1.0],), ([1.0, 1.0, 1.0, 2.0],), ([0.0, 1.0, 0.0, 7.0],)], "features array<double>")

@@ -160,3 +160,14 @@ def test_shared_profile_holds_every_cohort(spark, small):
         columns = [F.sort_array(c).alias(c) if c == "credits" else c for c in expected.columns]
         found = FE.profile_of_target(shared, target).select(*columns).orderBy("movie_id").collect()
         assert found and found == expected.select(*columns).orderBy("movie_id").collect()
+
+
+def test_training_derives_the_films_once(spark, small, tmp_path, monkeypatch):
+    """One derivation serves all targets, and each model equals one fitted alone."""
+    catalog, derived, link_arrays = C.Catalog.from_landing(Landing(spark, small)), [], FE.link_arrays
+    monkeypatch.setattr(FE, "link_arrays", lambda *args: derived.append(args) or link_arrays(*args))
+    trained = {r.target: r for r in train_models(catalog, "lr", ModelStore(spark, str(tmp_path / "models"))).collect()}
+    assert len(derived) == 1 and set(trained) == set(C.TARGETS)
+    alone = fit(catalog, "lr", "popularity").metadata
+    for name in ("n_features", "n_train", "n_test", "train_rmse", "test_rmse"):
+        assert np.isclose(trained["popularity"][name], alone[name], rtol=1e-6, equal_nan=True), name
