@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of whole texts with a byte-pair vocabulary.
 
-Pieces never run across the start of a word, so the words of a batch that were not seen
+Texts are cut wherever no piece holds the bytes on both sides, so no token runs across a cut. The words of a batch that were not seen
 before are laid end to end and indexed once: their suffixes are sorted (as far as the
 longest piece reaches), and a binary search for every piece of the vocabulary gives the
 range of suffixes that start with it. Each hit is an edge from its start to its end. Edges
@@ -12,7 +12,6 @@ covers become byte tokens, so that decoding always gives the text back.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marquee.llm.words import WordTable, distinct_spans, positions
+from marquee.llm.words import LastingWordTable, distinct_spans, positions
 
 MARK = "▁"  # how vocabularies write a space
 BATCH_CHARS = 1 << 20
@@ -90,6 +89,15 @@ class Vocabulary:
         return (np.array(self.texts, f"S{self.width}"),
                 np.array([t.ljust(self.width, b"\xff") for t in self.texts], f"S{self.width}"))
 
+    @cached_property
+    def together(self) -> np.ndarray:
+        """Whether some piece holds a byte (row) right before another (column)."""
+        found = np.zeros((256, 256), bool)
+        for text in self.texts:
+            data = np.frombuffer(text, np.uint8)
+            found[data[:-1], data[1:]] = True
+        return found
+
     def edges(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of every piece in ``data``: piece numbers and start positions."""
         padded = np.concatenate([data, np.full(self.width - 1, _END, np.uint8)])
@@ -155,20 +163,12 @@ def _relax(start: np.ndarray, ends: np.ndarray, following: np.ndarray) -> tuple[
     return np.array(made_by, np.int64), np.array(following, np.int64)
 
 
-_SIGN = np.zeros(256, dtype=bool)
-_SIGN[list(b".,;:!?")] = True
-_LETTER = np.zeros(256, dtype=bool)
-_LETTER[[*range(65, 91), *range(97, 123)]] = True
-
-
 class Encoder:
     """Encodes texts batch by batch, keeping the ids of up to ``CACHED_WORDS`` words."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words = WordTable(self._encode, CACHED_WORDS)
-        # Unless some piece runs from a letter into a sign, signs are words of their own.
-        self.sign = _SIGN & (not any(re.search(rb"[A-Za-z][.,;:!?]", text) for text in vocabulary.texts))
+        self.words = LastingWordTable(self._encode, CACHED_WORDS)
 
     def _encode(self, words: list[str]) -> list:
         found = [ids for group in _groups(words, INDEX_CHARS) for ids in self.vocabulary.encode_words(group)]
@@ -184,9 +184,8 @@ class Encoder:
         offsets = offsets - offsets[0]
         if not len(data):
             return np.zeros(0, np.int32), offsets
-        space, line = data == 32, data == 10
-        begins = line.copy()
-        begins[1:] |= line[:-1] | space[1:] & ~space[:-1] | self.sign[data[1:]] & _LETTER[data[:-1]]
+        begins = np.zeros(len(data), bool)
+        begins[1:] = ~self.vocabulary.together[data[:-1], data[1:]] & ((data[1:] & 0xC0) != 0x80)
         begins[offsets[:-1][offsets[:-1] < len(data)]] = True
         begins = np.flatnonzero(begins)
         codes, words = distinct_spans(data, begins)
@@ -246,6 +245,20 @@ def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, column: str = "p
     return documents.mapInArrow(encode, _schema(documents, column, f"`{column}` array<int>"))
 
 
+def _decoded(lists: pa.ListArray, surface: pa.Array) -> pa.Array:
+    """The text of each list of ids, without the space that encoding puts first."""
+    first, last = lists.offsets[0].as_py(), lists.offsets[-1].as_py()  # a slice shares the values of its batch
+    parts = surface.take(lists.values.slice(first, last - first))
+    ends = np.frombuffer(parts.buffers()[1], np.int64)[lists.offsets.to_numpy() - first] if len(parts) else np.zeros(len(lists) + 1, np.int64)
+    whole = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), parts.buffers()[2]])
+    try:
+        texts = whole.cast(pa.large_utf8())
+    except pa.ArrowInvalid:  # some ids do not make up whole characters
+        texts = pa.array([text.decode("utf-8", "replace") for text in whole.to_pylist()], pa.large_utf8())
+    texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+    return pc.if_else(lists.is_null(), pa.scalar(None, pa.large_utf8()), texts).cast(pa.string())
+
+
 def decode_pieces(documents: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces",
                   column: str = "decoded") -> DataFrame:
     """Add the text that the ids in ``pieces`` stand for; null gives null.
@@ -257,16 +270,8 @@ def decode_pieces(documents: DataFrame, vocabulary: Vocabulary, pieces: str = "p
     kept = [f.name for f in documents.schema if f.name != column]
 
     def decode(batches):
-        surface = shared.value.surface
+        surface = pa.array(shared.value.surface, pa.large_binary())
         for batch in _slices(batches, pieces):
-            lists = batch.column(pieces)
-            first = lists.offsets[0].as_py()  # a slice shares the values of its batch
-            values = lists.values.slice(first, lists.offsets[-1].as_py() - first).to_numpy(zero_copy_only=False)
-            offsets = (lists.offsets.to_numpy() - first).tolist()
-            texts = []
-            for k, null in enumerate(lists.is_null().to_pylist()):
-                text = b"".join([surface[i] for i in values[offsets[k]:offsets[k + 1]].tolist()])
-                texts.append(None if null else text.decode("utf-8", "replace").removeprefix(" "))
-            yield batch.select(kept).append_column(column, pa.array(texts, pa.string()))
+            yield batch.select(kept).append_column(column, _decoded(batch.column(pieces), surface))
 
     return documents.mapInArrow(decode, _schema(documents, column, f"`{column}` string"))

@@ -48,6 +48,33 @@ class WordTable:
         return np.fromiter(rows, np.int64, len(words))
 
 
+class LastingWordTable(WordTable):
+    """A word table that, when it is full, keeps the words that were met again since it was last cleared out.
+
+    Most different words of a text are rare, so common ones would otherwise be worked out anew each time. Columns are pairs (flat array, sizes).
+    """
+
+    def __init__(self, work_out: Callable[[list[str]], list], limit: int):
+        super().__init__(work_out, limit)
+        self.met_again = np.zeros(limit, bool)
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        known = [row for row in map(self.rows.get, words) if row is not None]
+        self.met_again[known] = True
+        if len(self.rows) + len(words) - len(known) > self.limit:
+            self._clear_out()
+        rows = super().__call__(words)
+        if len(self.rows) > len(self.met_again):  # more than the limit at once
+            self.met_again = np.zeros(len(self.rows), bool)
+        return rows
+
+    def _clear_out(self) -> None:
+        kept, words = np.flatnonzero(self.met_again[:len(self.rows)]), list(self.rows)
+        self.rows = {words[row]: place for place, row in enumerate(kept.tolist())}
+        self.columns = [(flat[positions((np.cumsum(sizes) - sizes)[kept], sizes[kept])], sizes[kept]) for flat, sizes in self.columns]
+        self.met_again[:] = False
+
+
 def joined_columns(old, new):
     """One column of a word table followed by more of its values."""
     if isinstance(old, list):

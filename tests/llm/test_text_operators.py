@@ -12,7 +12,7 @@ from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
 from marquee.llm import (chat, jaccard_join, language, mixing, pieces, pii, quality_classifier, quality_rules, queries,
-                         repeated_text, vector_search)
+                         repeated_text, vector_search, words)
 
 
 class Largest(AccumulatorParam):
@@ -193,6 +193,36 @@ def test_pieces_of_random_strings():
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == library.encode(part)
 
 
+def test_common_words_are_worked_out_once():
+    """Rare words fill the table again and again; words that come back stay in it."""
+    worked_out = Counter()
+
+    def spelled(found):
+        worked_out.update(found)
+        return [(np.frombuffer("".join(found).encode(), np.uint8), np.array([len(word) for word in found]))]
+
+    table = words.LastingWordTable(spelled, 50)
+    for k in range(40):
+        batch = ["the", "common", "", *(f"rare{k}-{n}" for n in range(200 if k == 30 else 10))]
+        rows = table(batch)
+        flat, sizes = table.columns[0]
+        ends = np.cumsum(sizes)
+        assert [flat[ends[row] - sizes[row]:ends[row]].tobytes().decode() for row in rows] == batch
+        assert k == 30 or len(table.rows) <= 50 or k == 31
+        assert k >= 30 or worked_out["the"] == worked_out["common"] == 1
+
+
+def test_decoding_odd_lists(spark):
+    """Ids in any order, as a model may write them: half a character, control ids only, none at all."""
+    vocabulary = pieces.Vocabulary.load(pieces.default_vocabulary())
+    the, half = vocabulary.surface.index(b" the"), vocabulary.byte_ids[0xC3]
+    lists = [[the, half, the], [the, the], [], None, [vocabulary.surface.index(b"")]]
+    for part in (lists, lists[2:]):
+        frame = spark.createDataFrame([(k, ids) for k, ids in enumerate(part)], "k int, pieces array<int>").coalesce(1)
+        found = [r.decoded for r in pieces.decode_pieces(frame, vocabulary).orderBy("k").collect()]
+        assert found == ["the\ufffd the", "the the", "", None, ""][-len(part):]
+
+
 BASIC = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", r"[0-9]+(?:\.[0-9]+){3}", r"[0-9](?:[ -]?[0-9])+",
          r"\+[0-9][ ().0-9-]+[0-9]"]
 
