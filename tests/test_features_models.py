@@ -37,6 +37,14 @@ def test_vocabulary_equals_counting_the_wide_join(cat, profile):
         assert {k: v for k, v in got.items() if k[0] == family} == want
 
 
+def test_training_films_are_parsed_once(spark, cat, sf001, tmp_path):
+    """The films and links are those of the whole catalog, without reading the movie responses again."""
+    training = FE.shared_profile(C.Catalog.of_training_films(Landing(spark, sf001), str(tmp_path / "films")))
+    assert not [file for file in training.inputFiles() if "movie_responses" in file]
+    found, expected = ({r.movie_id: r.asDict() | {"credits": sorted(r.credits)} for r in films.collect()} for films in (training, FE.shared_profile(cat)))
+    assert found and found == expected
+
+
 def test_standardize_law_and_feature_layout(profile):
     model = FE.FeatureEstimator().fit(profile)
     z = FE.standardize(profile).toPandas()
